@@ -41,7 +41,7 @@ def utc_date(ts: str | Column) -> Column:
 def parse_ymd(text: str | Column) -> Column:
     """A real calendar date written exactly as YYYY-MM-DD, else NULL."""
     t = col(text)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_plain_number(text: str | Column) -> Column:
@@ -76,3 +76,32 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     """One row per key: the row that is smallest in ``order``."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def global_position(df: DataFrame, order: Sequence[Column], *, out: str = "pos") -> DataFrame:
+    """A 1-based position of every row in a total order, computed without moving all rows
+    into one task: rows are range-partitioned and sorted, each partition counts its rows,
+    the (tiny) table of partition counts gives every partition its offset, and a row's
+    position is its partition's offset plus its index inside the partition.
+    """
+    ranked = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    )
+    # monotonically_increasing_id puts the partition id in the upper 31 bits and the
+    # row's index inside the partition in the lower 33 bits.
+    index = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    ).select("_part", "_offset")
+    # One row per partition of the sort: its size is bounded by the partition count.
+    return (
+        ranked.join(F.broadcast(offsets), "_part", "inner")
+        .withColumn(out, (F.col("_offset") + index + 1).cast("bigint"))
+        .drop("_part", "_mono", "_offset")
+    )
