@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import utc_date
+from marketlens.functions.columns import keep_last, utc_date
 
 DEFAULT_SOURCE = "coingecko_api"
 
@@ -151,3 +151,27 @@ def latest_export(spark: SparkSession, export_root: str, name: str, schema: str
     if schema:
         reader = reader.schema(schema)
     return reader.csv(f"{base}/v={latest}")
+
+
+def upsert(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    out_path: str,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    schema: str,
+    existing_path: str | None = None,
+) -> DataFrame:
+    """Merge ``new_rows`` into the table at ``existing_path`` (or start one when there is
+    none): both sides are cast to ``schema`` before comparing, one row per key is kept
+    (the last in ``order``), and the result is written to ``out_path``, a new location,
+    never over the table being read. Merging the same rows again changes nothing.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    typed_new = new_rows.select(*[F.col(n).cast(t).alias(n) for n, t in fields])
+    merged = typed_new
+    if existing_path is not None:
+        merged = spark.read.schema(schema).parquet(existing_path).unionByName(typed_new)
+    keep_last(merged, keys, order).write.mode("errorifexists").parquet(out_path)
+    return spark.read.schema(schema).parquet(out_path)
