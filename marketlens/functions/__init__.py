@@ -2,6 +2,7 @@
 
 from marketlens.functions.columns import (
     ARRIVAL,
+    PRICE_ARRIVAL,
     keep_first,
     keep_last,
     nan_to_null,
@@ -14,6 +15,7 @@ from marketlens.functions.columns import (
 
 __all__ = [
     "ARRIVAL",
+    "PRICE_ARRIVAL",
     "keep_first",
     "keep_last",
     "nan_to_null",

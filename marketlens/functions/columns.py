@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 # position inside the payload.
 ARRIVAL = ("fetch_datetime", "batch_id", "seq")
 
+# Arrival order of price rows. One landing can be recorded twice under the same arrival key
+# with different values (a null cap in one copy); the copy with more and larger values wins,
+# so the kept row never depends on the order in which files are scanned.
+PRICE_ARRIVAL = (*ARRIVAL, "price", "market_cap", "total_volume", "data_source")
+
 _MICROS_PER_DAY = 86_400_000_000
 
 

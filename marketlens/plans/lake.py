@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ARRIVAL
+from marketlens.functions.columns import ARRIVAL, PRICE_ARRIVAL
 from marketlens.operators.panel import macro_category as category_of
 from marketlens.operators.regimes import regime_statistics
 from marketlens.plans.common import new_run_id, run_dir, work_dir
@@ -128,7 +128,7 @@ def lake_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     version, so the switch never touches files being read."""
     root = f"{work_dir(spark)}/marketlens/lake/prices_compacted"
     LS.compact(
-        spark, read_table(spark, tables_dir, "price_history"), PRICE_POINT, ARRIVAL, root, ["vs_currency"], new_run_id()
+        spark, read_table(spark, tables_dir, "price_history"), PRICE_POINT, PRICE_ARRIVAL, root, ["vs_currency"], new_run_id()
     )
     back = spark.read.parquet(LS.newest_version(spark, root))
     return back.select("coin_id", "vs_currency", "timestamp", "price", "batch_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ARRIVAL, keep_last, utc_date
+from marketlens.functions.columns import PRICE_ARRIVAL, keep_last, utc_date
 from marketlens.operators import timeseries as T
 from marketlens.sources.tables import read_table
 
@@ -15,7 +15,7 @@ POINT = ["coin_id", "vs_currency", "timestamp"]
 
 def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One price point per coin, currency and instant: the latest arrival."""
-    return keep_last(read_table(spark, tables_dir, "price_history"), POINT, ARRIVAL)
+    return keep_last(read_table(spark, tables_dir, "price_history"), POINT, PRICE_ARRIVAL)
 
 
 def dedupe_keep_last(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def rolling_volatility(
 def rebase_100(spark: SparkSession, tables_dir: str, vs_currency: str = "usd") -> DataFrame:
     """Each coin's price rebased to 100 at its first observation."""
     raw = read_table(spark, tables_dir, "price_history").filter(F.col("vs_currency") == vs_currency)
-    pts = keep_last(raw, ["coin_id", "timestamp"], ARRIVAL).select("coin_id", "timestamp", "price")
+    pts = keep_last(raw, ["coin_id", "timestamp"], PRICE_ARRIVAL).select("coin_id", "timestamp", "price")
     return T.rebase_100(pts, ["coin_id"], "timestamp", "price").select("coin_id", "timestamp", "rebased")
 
 
@@ -81,7 +81,7 @@ def coin_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_volume_history(spark: SparkSession, tables_dir: str, n: int = 5, vs_currency: str = "usd") -> DataFrame:
     """Daily volume history of the ``n`` coins with the largest total traded volume."""
     raw = read_table(spark, tables_dir, "price_history").filter(F.col("vs_currency") == vs_currency)
-    pts = keep_last(raw, POINT, ARRIVAL).select("coin_id", "timestamp", "total_volume")
+    pts = keep_last(raw, POINT, PRICE_ARRIVAL).select("coin_id", "timestamp", "total_volume")
     top = (
         pts.groupBy("coin_id")
         .agg(F.sum("total_volume").alias("_total"))

@@ -1,6 +1,7 @@
 -- Whole-history annualised volatility of returns.
 WITH kept AS (SELECT * FROM price_history QUALIFY row_number() OVER (PARTITION BY coin_id, vs_currency, timestamp
-  ORDER BY fetch_datetime DESC, batch_id DESC, seq DESC) = 1),
+  ORDER BY fetch_datetime DESC, batch_id DESC, seq DESC,
+    price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST, data_source DESC NULLS LAST) = 1),
 filled AS (
   SELECT *, last_value(price IGNORE NULLS) OVER (PARTITION BY coin_id, vs_currency ORDER BY timestamp
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f

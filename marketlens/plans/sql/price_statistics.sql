@@ -1,6 +1,7 @@
 -- Per coin summary of its price history.
 WITH kept AS (SELECT * FROM price_history QUALIFY row_number() OVER (PARTITION BY coin_id, vs_currency, timestamp
-  ORDER BY fetch_datetime DESC, batch_id DESC, seq DESC) = 1),
+  ORDER BY fetch_datetime DESC, batch_id DESC, seq DESC,
+    price DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST, data_source DESC NULLS LAST) = 1),
 s AS (
   SELECT coin_id, vs_currency, arg_max_null(price, timestamp) AS last, arg_min_null(price, timestamp) AS first,
          min(price) AS min, max(price) AS max, avg(price) AS mean, stddev_samp(price) AS std
