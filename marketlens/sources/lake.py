@@ -63,13 +63,17 @@ def newest_version(spark: SparkSession, root: str) -> str:
 
 
 def file_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """``(path, header)``: the first line of every matching file. Lines carry a
-    monotonically increasing id, which grows along a file inside its read task, so the
-    smallest id of a file is its first line."""
+    """``(path, header)``: the first line of every matching file.
+
+    A large file is split across tasks, so only lines of the split that starts at byte 0
+    are considered; inside that one task the monotonically increasing id grows along the
+    file, so the smallest id is the first line. The aggregate combines map-side to one
+    row per file and task before the shuffle."""
     lines = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .text(folder)
+        .filter(F.col("_metadata.file_block_start") == 0)
         .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("_i"))
     )
     return lines.groupBy("path").agg(F.min_by("value", "_i").alias("header"))
