@@ -3,6 +3,7 @@
 from marketlens.functions.columns import (
     ARRIVAL,
     PRICE_ARRIVAL,
+    drop_missing,
     keep_first,
     keep_last,
     nan_to_null,
@@ -16,6 +17,7 @@ from marketlens.functions.columns import (
 __all__ = [
     "ARRIVAL",
     "PRICE_ARRIVAL",
+    "drop_missing",
     "keep_first",
     "keep_last",
     "nan_to_null",

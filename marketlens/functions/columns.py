@@ -67,6 +67,11 @@ def parse_instant(text: str | Column) -> Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?"), F.try_to_timestamp(with_zone))
 
 
+def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Rows without a NULL (or NaN) in any column, or in the ``subset`` columns."""
+    return df.na.drop(how="any", subset=list(subset) if subset else None)
+
+
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """One row per key: the row that is largest in ``order`` (the latest arrival).
 

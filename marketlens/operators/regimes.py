@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import keep_last
+from marketlens.functions.columns import drop_missing, keep_last
 from marketlens.operators.timeseries import drawdown
 
 BAR_ARRIVAL = ("fetch_datetime", "batch_id")
@@ -51,12 +51,10 @@ def index_volatility_align(
     order = F.struct(*[F.col(c) for c in BAR_ARRIVAL])
     idx = F.max_by(F.when(t == index_ticker, F.col(index_field)), F.when(t == index_ticker, order))
     vol = F.max_by(F.when(t == vol_ticker, F.col(vol_field)), F.when(t == vol_ticker, order))
-    return (
-        bars.filter(t.isin(index_ticker, vol_ticker))
-        .groupBy("date")
-        .agg(idx.alias("index_close"), vol.alias("vol_close"))
-        .filter(F.col("index_close").isNotNull() & F.col("vol_close").isNotNull())
+    paired = bars.filter(t.isin(index_ticker, vol_ticker)).groupBy("date").agg(
+        idx.alias("index_close"), vol.alias("vol_close")
     )
+    return drop_missing(paired, ["index_close", "vol_close"])
 
 
 def bull_bear_label(dd: str | Column, *, bear_at: float = -20.0) -> Column:

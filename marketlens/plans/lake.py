@@ -50,7 +50,7 @@ def file_manifest(
 def write_prices(spark: SparkSession, prices: DataFrame, out: str) -> str:
     """Append price rows to the crypto lake (dataset ``prices``, by fetch date), stamped
     with provenance where absent, and log every written file in the manifest."""
-    rows = K.with_fetch_date(K.stamp_provenance(prices)).withColumn("dataset", K.crypto_dataset(F.lit("prices")))
+    rows = K.with_fetch_date(K.provenance_stamp(prices)).withColumn("dataset", K.crypto_dataset(F.lit("prices")))
     path = f"{out}/crypto"
     K.append_partitioned(rows, path, ["dataset", "fetch_date"])
     K.append_manifest(file_manifest(spark, path, source_type="crypto", data_type="prices", key="coin_id"), f"{out}/manifest")

@@ -41,7 +41,7 @@ def crypto_dataset(data_type: str | Column) -> Column:
     return out
 
 
-def stamp_provenance(df: DataFrame, *, as_of: datetime | None = None, source: str = DEFAULT_SOURCE) -> DataFrame:
+def provenance_stamp(df: DataFrame, *, as_of: datetime | None = None, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Add ``fetch_datetime`` and ``data_source`` only where the column is absent."""
     if "fetch_datetime" not in df.columns:
         clock = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
@@ -147,10 +147,9 @@ def latest_export(spark: SparkSession, export_root: str, name: str, schema: str
     )
     if not latest:
         raise FileNotFoundError(f"no export of {name} under {export_root}")
-    reader = spark.read.option("header", True)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.csv(f"{base}/v={latest}")
+    from marketlens.sources.lake import static_table_scan
+
+    return static_table_scan(spark, f"{base}/v={latest}", schema)
 
 
 def upsert(

@@ -79,6 +79,28 @@ def file_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
     return lines.groupBy("path").agg(F.min_by("value", "_i").alias("header"))
 
 
+def static_table_scan(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    *,
+    date_column: str | None = None,
+    date_format: str = "yyyy-MM-dd",
+    cache: bool = False,
+) -> DataFrame:
+    """A headed CSV table (a regime table, a listing table) read with a declared schema,
+    with ``date_column`` parsed from text when given (unparseable text becomes NULL).
+    A missing path raises when the scan is planned. ``cache`` keeps the parsed table in
+    executor memory for repeated lookups."""
+    reader = spark.read.option("header", True)
+    if schema:
+        reader = reader.schema(schema)
+    df = reader.csv(path)
+    if date_column is not None and dict(df.dtypes).get(date_column) == "string":
+        df = df.withColumn(date_column, F.try_to_date(F.col(date_column), F.lit(date_format)))
+    return df.cache() if cache else df
+
+
 def csv_folder_scan(spark: SparkSession, folder: str, pattern: str = "*.csv", schema: str | None = None) -> DataFrame:
     """Every CSV file under ``folder`` matching ``pattern``, stacked by column name.
 
