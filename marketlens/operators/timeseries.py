@@ -6,7 +6,11 @@ unique on ``(keys, time)``; ``keep_last`` provides that.
 
 Windows run per series ordered by time. A series here is already deduplicated to one row
 per instant (or date), so its length is bounded by its calendar, not by how often it was
-fetched; whole-series summaries use grouped aggregates, which combine map-side.
+fetched; whole-series summaries use grouped aggregates, which combine map-side. Daily and
+monthly series fit one task easily. For series sampled every few minutes, where one coin
+can hold a large share of all rows, the row-window operators take ``long_series`` (or
+``chunk_rows`` for frames) and run per (series, day) or per fixed-size row chunk instead
+(``marketlens.operators.longseries``), with equal results.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import safe_div
+from marketlens.operators import longseries as L
 
 
 def _w(keys: Sequence[str], time: str):
@@ -44,21 +49,34 @@ def simple_returns(
     fill: bool = True,
     scale: float = 1.0,
     out: str = "ret",
+    long_series: bool = False,
 ) -> DataFrame:
     """``x / x[periods rows earlier] - 1`` per series, times ``scale``.
 
     With ``fill`` (the default) nulls are carried forward first, so a missing value after a
     known one gives 0 and the next row is measured from the last known value. A zero base
-    gives NULL instead of infinity.
+    gives NULL instead of infinity. With ``long_series`` the windows run per (series, day)
+    and the row position ``_pos`` is kept for later row windows.
     """
-    base = forward_fill(keys, time, value) if fill else F.col(value)
     tmp = "_filled"
-    out_df = df.withColumn(tmp, base)
-    prev = F.lag(F.col(tmp), periods).over(_w(keys, time))
+    if long_series:
+        ctx = L.with_context(df, keys, time, value)
+        base = L.forward_fill(keys, time, value) if fill else F.col(value)
+        before = F.col("_known_before") if fill else F.col("_last_before")
+        filled = ctx.withColumn(tmp, base).withColumn(L.POS, L.position(keys, time))
+        if periods == 1:
+            out_df = L.drop_context(filled.withColumn("_prev", L.previous(keys, time, tmp, first_in_bucket=before)))
+        else:
+            out_df = L.lag(L.drop_context(filled), keys, tmp, periods=periods, out="_prev")
+        prev = F.col("_prev")
+    else:
+        base = forward_fill(keys, time, value) if fill else F.col(value)
+        out_df = df.withColumn(tmp, base)
+        prev = F.lag(F.col(tmp), periods).over(_w(keys, time))
     ratio = safe_div(F.col(tmp), prev) - F.lit(1.0)
     if scale != 1.0:
         ratio = ratio * F.lit(scale)
-    return out_df.withColumn(out, ratio).drop(tmp)
+    return out_df.withColumn(out, ratio).drop(tmp, "_prev")
 
 
 def growth_rate(
@@ -68,9 +86,16 @@ def growth_rate(
     return simple_returns(df, keys, time, value, periods=periods, fill=True, scale=100.0, out=out)
 
 
-def drawdown(df: DataFrame, keys: Sequence[str], time: str, value: str, *, out: str = "drawdown") -> DataFrame:
+def drawdown(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, *, out: str = "drawdown", long_series: bool = False
+) -> DataFrame:
     """``(value - peak) / peak * 100`` with ``peak`` the running maximum since the series'
-    first row, in that order of operations; NULL where the peak is 0. Never positive."""
+    first row, in that order of operations; NULL where the peak is 0. Never positive.
+    With ``long_series`` the running peak is computed per (series, day)."""
+    if long_series:
+        peaked = L.with_context(df, keys, time, value).withColumn("_peak", L.running_max(keys, time, value))
+        peak = F.col("_peak")
+        return L.drop_context(peaked.withColumn(out, safe_div(F.col(value) - peak, peak) * F.lit(100.0))).drop("_peak")
     peak = F.max(F.col(value)).over(_w_run(keys, time))
     return df.withColumn(out, safe_div(F.col(value) - peak, peak) * F.lit(100.0))
 
@@ -84,12 +109,20 @@ def rolling_volatility(
     window: int = 30,
     periods_per_year: float = 365.0,
     out: str = "vol",
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Sample deviation of the last ``window`` returns times ``sqrt(periods_per_year) * 100``;
-    NULL unless all ``window`` returns in the frame are present."""
+    NULL unless all ``window`` returns in the frame are present. With ``chunk_rows`` the
+    frames are computed over row chunks of a long series."""
+    scale = F.lit(math.sqrt(periods_per_year) * 100.0)
+    if chunk_rows:
+        pos = L.positions(df, keys, time)
+        aggs = {"_n": F.count(F.col(ret)), "_sd": F.stddev_samp(F.col(ret))}
+        rolled = L.rolling(pos, keys, window=window, chunk_rows=chunk_rows, aggregates=aggs)
+        return rolled.withColumn(out, F.when(F.col("_n") == F.lit(window), F.col("_sd") * scale)).drop("_n", "_sd")
     frame = _w(keys, time).rowsBetween(-(window - 1), Window.currentRow)
     full = F.count(F.col(ret)).over(frame) == F.lit(window)
-    vol = F.stddev_samp(F.col(ret)).over(frame) * F.lit(math.sqrt(periods_per_year) * 100.0)
+    vol = F.stddev_samp(F.col(ret)).over(frame) * scale
     return df.withColumn(out, F.when(full, vol))
 
 

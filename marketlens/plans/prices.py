@@ -12,6 +12,11 @@ from marketlens.sources.tables import read_table
 SERIES = ["coin_id", "vs_currency"]
 POINT = ["coin_id", "vs_currency", "timestamp"]
 
+# Price series are sampled down to every five minutes and one coin can hold a large share
+# of all rows, so windows over them run per (coin, currency, day), and row frames on chunks
+# of at most this many rows.
+CHUNK_ROWS = 1_000_000
+
 
 def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One price point per coin, currency and instant: the latest arrival."""
@@ -25,7 +30,7 @@ def dedupe_keep_last(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = latest_prices(spark, tables_dir).select(*POINT, "price")
-    return T.simple_returns(pts, SERIES, "timestamp", "price", fill=True)
+    return T.simple_returns(pts, SERIES, "timestamp", "price", fill=True, long_series=True)
 
 
 def simple_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +48,13 @@ def rolling_volatility(
 ) -> DataFrame:
     """Annualised rolling volatility over the last ``window`` returns, in percent."""
     out = T.rolling_volatility(
-        _returns(spark, tables_dir), SERIES, "timestamp", "ret", window=window, periods_per_year=periods_per_year
+        _returns(spark, tables_dir),
+        SERIES,
+        "timestamp",
+        "ret",
+        window=window,
+        periods_per_year=periods_per_year,
+        chunk_rows=CHUNK_ROWS,
     )
     return out.select(*POINT, "vol")
 
@@ -69,7 +80,7 @@ def coin_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per coin and currency, the deepest drawdown from the running peak and when it
     was first reached."""
     pts = latest_prices(spark, tables_dir).select(*POINT, "price").filter(F.col("price").isNotNull())
-    dd = T.drawdown(pts, SERIES, "timestamp", "price")
+    dd = T.drawdown(pts, SERIES, "timestamp", "price", long_series=True)
     trough = F.min(F.when(F.col("drawdown").isNotNull(), F.struct("drawdown", "timestamp")))
     return dd.groupBy(*SERIES).agg(
         trough.getField("drawdown").alias("max_drawdown"),
