@@ -3,6 +3,7 @@
 from marketlens.functions.columns import (
     ARRIVAL,
     PRICE_ARRIVAL,
+    broadcast_if_small,
     drop_missing,
     keep_first,
     keep_last,
@@ -17,6 +18,7 @@ from marketlens.functions.columns import (
 __all__ = [
     "ARRIVAL",
     "PRICE_ARRIVAL",
+    "broadcast_if_small",
     "drop_missing",
     "keep_first",
     "keep_last",

@@ -67,6 +67,22 @@ def parse_instant(text: str | Column) -> Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?"), F.try_to_timestamp(with_zone))
 
 
+# Largest dimension table marked for broadcast without asking Spark's size estimate.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the small
+    dimension tables it is meant for (a series registry, a sentiment lexicon). Beyond the
+    bound the join is left to adaptive execution, which picks broadcast or sort-merge from
+    runtime sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Rows without a NULL (or NaN) in any column, or in the ``subset`` columns."""
     return df.na.drop(how="any", subset=list(subset) if subset else None)

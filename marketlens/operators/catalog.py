@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import broadcast_if_small
+
 INFO_COLUMNS = ("title", "units", "frequency", "last_updated", "popularity")
 
 
 def series_info(catalog: DataFrame, ids: DataFrame) -> DataFrame:
     """The catalog record of each requested id (exact match), with ``found``; ids the
-    catalog lacks give NULL fields. The id list is broadcast and the catalog streams
-    past it, so a large catalog is never shuffled for a short list."""
+    catalog lacks give NULL fields. A short id list is broadcast and the catalog streams
+    past it in a semi-join, so a large catalog is never shuffled; the few records found
+    are then joined back to the list."""
     wanted = ids.select("series_id").distinct()
-    hits = catalog.select("series_id", *INFO_COLUMNS).withColumn("found", F.lit(True))
-    out = hits.join(F.broadcast(wanted), "series_id", "right")
+    hits = catalog.select("series_id", *INFO_COLUMNS).join(broadcast_if_small(wanted), "series_id", "left_semi")
+    out = wanted.join(hits.withColumn("found", F.lit(True)), "series_id", "left")
     return out.select("series_id", F.coalesce("found", F.lit(False)).alias("found"), *INFO_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import safe_div
+from marketlens.functions.columns import broadcast_if_small, safe_div
 
 ANCHOR_HREF = r'(?i)<a\s[^>]*?href="([^"]*)"'
 TITLE = r"(?is)<title[^>]*>(.*?)</title>"
@@ -172,8 +172,7 @@ def lexicon_scores(
     valence and the token count. The lexicon holds ``(token, valence, kind)`` with kind
     ``valence``, ``booster`` (a signed increment) or ``negation`` (a scalar)."""
     lex = lexicon.select("token", "valence", "kind")
-    # A sentiment lexicon is a small, fixed dimension table.
-    toks = tokens(texts, key, text).join(F.broadcast(lex), "token", "left")
+    toks = tokens(texts, key, text).join(broadcast_if_small(lex), "token", "left")
     w = Window.partitionBy(key).orderBy("pos")
     whole = Window.partitionBy(key)
     n_caps = F.count_if("caps").over(whole)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import drop_missing, keep_last
+from marketlens.functions.columns import broadcast_if_small, drop_missing, keep_last
 from marketlens.operators.timeseries import drawdown
 
 BAR_ARRIVAL = ("fetch_datetime", "batch_id")
@@ -177,6 +177,6 @@ def month_starts(spark, start: str, end: str) -> DataFrame:
 def regime_for_dates(regimes: DataFrame, dates: DataFrame) -> DataFrame:
     """The regime row of each requested date, on exactly that date; misses give nothing.
 
-    The requested dates are a parameter list, so they are broadcast.
+    A short list of requested dates is broadcast; a long one is left to the planner.
     """
-    return regimes.join(F.broadcast(dates.select("date").distinct()), "date", "left_semi")
+    return regimes.join(broadcast_if_small(dates.select("date").distinct()), "date", "left_semi")

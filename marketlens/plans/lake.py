@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ARRIVAL, PRICE_ARRIVAL
+from marketlens.functions.columns import ARRIVAL, PRICE_ARRIVAL, broadcast_if_small
 from marketlens.operators.panel import macro_category as category_of
 from marketlens.operators.regimes import regime_statistics
 from marketlens.plans.common import new_run_id, run_dir, work_dir
@@ -71,8 +71,7 @@ def route_macro(spark: SparkSession, tables_dir: str, obs: DataFrame) -> DataFra
     """Observations with their lake category from the series' registry alias; series
     without an alias go to ``root``."""
     reg = read_table(spark, tables_dir, "series_registry").select("series_id", "series_name")
-    # The registry is a small fixed dimension (one row per named series).
-    routed = obs.join(F.broadcast(reg), "series_id", "left")
+    routed = obs.join(broadcast_if_small(reg), "series_id", "left")
     cat = F.when(F.col("series_name").isNull(), F.lit("root")).otherwise(category_of("series_name"))
     return routed.withColumn("category", cat).drop("series_name")
 

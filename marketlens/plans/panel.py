@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ARRIVAL, keep_last, safe_div
+from marketlens.functions.columns import ARRIVAL, broadcast_if_small, keep_last, safe_div
 from marketlens.operators import panel as P
 from marketlens.operators.regimes import latest_bars
 from marketlens.operators.timeseries import simple_returns
@@ -130,14 +130,14 @@ def named_series_panel(
     if end is not None:
         obs = obs.filter(F.col("date") <= F.lit(end).cast("date"))
     kept = keep_last(obs, ["series_id", "date"], ARRIVAL)
-    named = kept.join(F.broadcast(chosen), "series_id", "inner").select("series_name", "date", "value")
+    named = kept.join(broadcast_if_small(chosen), "series_id", "inner").select("series_name", "date", "value")
     return P.long_panel(named, names).select("date", "series_name", "value")
 
 
 def macro_dashboard_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly values of every registry alias with year-over-year growth."""
     named = _latest_macro(spark, tables_dir).join(
-        F.broadcast(registry(spark, tables_dir).select("series_id", "series_name")), "series_id", "inner"
+        broadcast_if_small(registry(spark, tables_dir).select("series_id", "series_name")), "series_id", "inner"
     )
     v = F.col("value")
     monthly = (

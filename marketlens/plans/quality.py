@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
-from marketlens.functions.columns import parse_instant, parse_plain_number, parse_ymd
+from marketlens.functions.columns import broadcast_if_small, parse_instant, parse_plain_number, parse_ymd
 from marketlens.operators import quality as Q
 from marketlens.plans.common import run_dir
 from marketlens.sources import payloads as S
@@ -192,8 +192,7 @@ def validate_crypto(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required keys, date format and a value range chosen by the series' indicator type."""
     reg = read_table(spark, tables_dir, "series_registry").select("series_id", "indicator_type")
-    # The registry is a small fixed dimension.
-    els = _elements(spark, tables_dir).join(F.broadcast(reg), "series_id", "left")
+    els = _elements(spark, tables_dir).join(broadcast_if_small(reg), "series_id", "left")
     o, itype = F.col("o"), F.col("indicator_type")
     has_value = J.has_key(o, "$.value")
     number = parse_plain_number(J.as_text(o, "$.value"))

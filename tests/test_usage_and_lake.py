@@ -35,6 +35,25 @@ def test_trailing_counts_match_brute_force(spark):
             assert got[rid][f"calls_{w}s"] == want, (rid, w)
 
 
+def test_waits_match_brute_force(spark):
+    rng = random.Random(4)
+    start = dt.datetime(2024, 1, 1)
+    quotas = {"crypto_free": {60: 5}, "macro": {60: 8, 3600: 20}}
+    rows = [
+        (i, rng.choice(["crypto_free", "macro", "other"]), start + dt.timedelta(seconds=round(rng.uniform(0, 900), 3)))
+        for i in range(300)
+    ]
+    log = spark.createDataFrame(rows, "request_id BIGINT, client STRING, ts TIMESTAMP")
+    got = {r["request_id"]: r["wait_s"] for r in U.wait_needed(log, quotas).collect()}
+    for rid, client, ts in rows:
+        want = 0.0
+        for w, limit in quotas.get(client, {}).items():
+            earlier = [t for _, c, t in rows if c == client and ts - dt.timedelta(seconds=w) <= t < ts]
+            if len(earlier) >= limit:
+                want = max(want, (min(earlier) + dt.timedelta(seconds=w) - ts).total_seconds())
+        assert got[rid] == pytest.approx(want, abs=1e-6), rid
+
+
 def test_upsert_keeps_newest_arrival_and_is_idempotent(spark, scratch):
     schema = "series_id STRING, date DATE, value DOUBLE, batch_id BIGINT, fetch_datetime TIMESTAMP, seq INT"
     t0 = dt.datetime(2024, 1, 1)
