@@ -31,7 +31,9 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     per table, from the manifest.
     """
     out = run_dir(spark, "initial_load")
-    landed = read_table(spark, tables_dir, "landed_payloads").checkpoint(eager=True)
+    # Each table below parses its own payload kinds; re-reading the Parquet scan is cheaper
+    # than copying the raw payloads into a checkpoint.
+    landed = read_table(spark, tables_dir, "landed_payloads")
     status = S.triage(landed)
     status.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out}/rejects")
     crypto_results(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/validation_results")

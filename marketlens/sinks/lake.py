@@ -65,9 +65,11 @@ def append_partitioned(
     compression: str | None = None,
 ) -> None:
     """Append ``df`` under ``path``, partitioned by low-cardinality columns (dataset,
-    category, fetch date), never by a series id. Rows are clustered by the partition
-    columns first so each task writes few files."""
-    writer = df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).format(fmt)
+    category, fetch date), never by a series id. Rows are rebalanced on the partition
+    columns first, so each task writes few files; adaptive execution splits a partition
+    value that holds a large share of the rows (a backfill day) over several tasks and
+    merges small ones."""
+    writer = df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).format(fmt)
     if compression:
         writer = writer.option("compression", compression)
     if fmt == "csv":

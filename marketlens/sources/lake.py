@@ -40,7 +40,7 @@ def compact(
     """Write one row per key (the last in ``order``) to a new version folder under
     ``root`` and return its path; compacting a compacted table changes nothing."""
     path = f"{root.rstrip('/')}/v={version}"
-    keep_last(rows, keys, order).repartition(*partition_by).write.mode("errorifexists").partitionBy(
+    keep_last(rows, keys, order).hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(
         *partition_by
     ).parquet(path)
     return path
