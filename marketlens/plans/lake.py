@@ -53,7 +53,9 @@ def write_prices(spark: SparkSession, prices: DataFrame, out: str) -> str:
     rows = K.with_fetch_date(K.provenance_stamp(prices)).withColumn("dataset", K.crypto_dataset(F.lit("prices")))
     path = f"{out}/crypto"
     K.append_partitioned(rows, path, ["dataset", "fetch_date"])
-    K.append_manifest(file_manifest(spark, path, source_type="crypto", data_type="prices", key="coin_id"), f"{out}/manifest")
+    # Only the files of this dataset: other datasets (snapshots) share the crypto folder.
+    written = f"{path}/dataset=prices"
+    K.append_manifest(file_manifest(spark, written, source_type="crypto", data_type="prices", key="coin_id"), f"{out}/manifest")
     return path
 
 
