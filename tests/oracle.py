@@ -1,4 +1,4 @@
-"""Compare a job's result with its reference SQL run by DuckDB over the same tables.
+"""Compare a job's result with its expected-result SQL run by DuckDB over the same tables.
 
 Values are normalised before comparing: floats rounded to 6 significant digits after
 the decimal scale of the value, timestamps to UTC, arrays and maps to sorted text, and
@@ -116,13 +116,13 @@ def close(a, b) -> bool:
 
 
 def compare(spark, tables_dir: str, name: str, limit: int = 5):
-    """``(ok, message)`` of comparing job ``name`` with its reference SQL."""
+    """``(ok, message)`` of comparing job ``name`` with its expected-result SQL."""
     df = plan_function(name)(spark, tables_dir)
     got = rows_of_spark(df)
     sql = (SQL_DIR / f"{name}.sql").read_text()
     want = rows_of_duck(duck(tables_dir), sql)
     if len(got) != len(want):
-        return False, f"{name}: {len(got)} rows, reference {len(want)}; first got {got[:2]} want {want[:2]}"
+        return False, f"{name}: {len(got)} rows, expected {len(want)}; first got {got[:2]} want {want[:2]}"
     bad = []
     for g, w in zip(got, want):
         if len(g) != len(w) or not all(close(x, y) for x, y in zip(g, w)):
