@@ -104,3 +104,42 @@ def test_empty_input_is_one_failing_error(spark):
     assert len(rows) == 1 and rows[0]["is_valid"] is False and rows[0]["severity"] == "error"
     one = spark.createDataFrame([("A", _day(0), 1.0)], "series_id STRING, date DATE, value DOUBLE")
     assert Q.empty_input(one, ["series_id"]).count() == 0
+
+
+# Made-up market and observation records for the record checks.
+RECORDS = [
+    ("ok", '{"v": 5.0, "d": "2024-02-29", "t": "2024-05-01T07:51:02+02:00"}'),
+    ("edge", '{"v": 1000000, "d": "2024-02-30", "t": 1714549862000}'),
+    ("null", '{"v": null, "d": null, "t": null}'),
+    ("text", '{"v": "5", "d": "", "t": "N/A"}'),
+    ("absent", "{}"),
+    ("future", '{"v": -0.0, "d": "2024-13-01", "t": "2031-01-01T00:00:00Z"}'),
+]
+
+
+def test_record_checks_treat_missing_text_and_impossible_values_as_failures(spark):
+    from marketlens.functions import json as J
+    from marketlens.plans import quality as QP
+
+    df = spark.createDataFrame(RECORDS, "k STRING, s STRING").withColumn("r", J.parse("s"))
+    got = {
+        r["k"]: r
+        for r in df.select(
+            "k",
+            QP.json_range_result("r", "$.v", 0.0, 1_000_000.0).alias("range"),
+            QP.date_result("r", "$.d").alias("date"),
+            QP.timestamp_result("r", "$.t").alias("ts"),
+            QP.not_null_result("r", "$.d").alias("filled"),
+        ).collect()
+    }
+
+    def flags(k, check):
+        return (got[k][check]["is_valid"], got[k][check]["severity"])
+
+    assert flags("ok", "range")[0] and flags("edge", "range")[0] and flags("future", "range")[0]
+    assert flags("null", "range") == (False, "error") and flags("text", "range") == (False, "error")
+    assert flags("ok", "date")[0] and not flags("edge", "date")[0]
+    assert not flags("text", "date")[0] and not flags("future", "date")[0] and not flags("null", "date")[0]
+    assert flags("ok", "ts")[0] and flags("edge", "ts")[0]
+    assert flags("text", "ts") == (False, "error") and flags("future", "ts") == (False, "warning")
+    assert not flags("text", "filled")[0] and not flags("null", "filled")[0] and flags("edge", "filled")[0]
