@@ -18,14 +18,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write lake tables, exports and checkpoints below it, so every executor sees the
-    same files and a lost executor loses nothing. Only when the setting is absent (a local
-    session, as in tests) is a private folder created and registered.
+    same files and a lost executor loses nothing. Only a local-mode session (as in tests)
+    may leave the setting out; it then gets a private folder. A cluster session without
+    it is refused, since a machine-local folder would be invisible to other executors.
     """
     sc = spark.sparkContext
     current = sc.getConf().get(_CHECKPOINT_CONF, None) or spark.conf.get(_CHECKPOINT_CONF, None)
     if not current:
         current = _LOCAL_DIRS.get(sc.applicationId)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder on storage shared by all executors")
         current = tempfile.mkdtemp(prefix="marketlens-")
         _LOCAL_DIRS[sc.applicationId] = current
     if sc.getCheckpointDir() is None:
