@@ -151,14 +151,17 @@ class SentimentRules:
     window: int = 3
 
 
-def tokens(texts: DataFrame, key: str = "url", text: str = "text") -> DataFrame:
-    """One row per whitespace token of every text, with its position, lower-cased form
-    (punctuation stripped from the edges) and whether it is written in capitals."""
-    rows = texts.select(key, F.posexplode(words(text)).alias("pos", "raw"))
+def tokens(texts: DataFrame, key: str = "url", text: str = "text", *, keep_empty: bool = False) -> DataFrame:
+    """One row per whitespace token of every text, with its position, the raw token, its
+    lower-cased form (punctuation stripped from the edges) and whether it is written in
+    capitals. With ``keep_empty`` a text without tokens keeps one row of NULLs."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    rows = texts.select(key, explode(words(text)).alias("pos", "raw"))
     word = F.regexp_replace(F.col("raw"), r"(?U)^[^\w']+|[^\w']+$", "")
     return rows.select(
         key,
         "pos",
+        "raw",
         word.alias("word"),
         F.lower(word).alias("token"),
         ((word == F.upper(word)) & (word != F.lower(word))).alias("caps"),
@@ -172,11 +175,12 @@ def lexicon_scores(
     valence and the token count. The lexicon holds ``(token, valence, kind)`` with kind
     ``valence``, ``booster`` (a signed increment) or ``negation`` (a scalar)."""
     lex = lexicon.select("token", "valence", "kind")
-    toks = tokens(texts, key, text).join(broadcast_if_small(lex), "token", "left")
+    # Every text keeps a row, so texts without tokens still get a (NULL) score.
+    toks = tokens(texts, key, text, keep_empty=True).join(broadcast_if_small(lex), "token", "left")
     w = Window.partitionBy(key).orderBy("pos")
     whole = Window.partitionBy(key)
     n_caps = F.count_if("caps").over(whole)
-    n_tok = F.count(F.lit(1)).over(whole)
+    n_tok = F.count(F.col("raw")).over(whole)
     toks = toks.withColumn("_cap_diff", (n_caps > 0) & (n_caps < n_tok)).withColumn(
         "_but", F.min(F.when(F.col("token") == "but", F.col("pos"))).over(whole)
     )
@@ -201,22 +205,23 @@ def lexicon_scores(
     )
     scored = toks.withColumn("s", F.when(F.col("kind") == "valence", v).otherwise(F.lit(0.0)))
     s = F.col("s")
+    raw = F.col("raw")
+    # Punctuation is never white space, so a text's marks are the sum of its tokens' marks
+    # and are counted in the same aggregate, without a second pass over the texts.
     per_doc = scored.groupBy(key).agg(
-        F.sum(s).alias("valence_sum"),
+        F.sum(F.when(raw.isNotNull(), s)).alias("valence_sum"),
         F.sum(F.when(s > 0, s + 1.0)).alias("_pos"),
         F.sum(F.when(s < 0, s - 1.0)).alias("_neg"),
-        F.count_if(s == 0).alias("_neu"),
-        F.count(F.lit(1)).alias("n_tokens"),
-    )
-    punct = texts.select(
-        key,
-        F.least(F.regexp_count(F.col(text), F.lit("!")), F.lit(rules.exclaim_max)).alias("_ex"),
-        F.regexp_count(F.col(text), F.lit(r"\?")).alias("_qm"),
+        F.count_if((s == 0) & raw.isNotNull()).alias("_neu"),
+        F.count(raw).alias("n_tokens"),
+        F.coalesce(F.sum(F.regexp_count(raw, F.lit("!"))), F.lit(0)).alias("_ex_all"),
+        F.coalesce(F.sum(F.regexp_count(raw, F.lit(r"\?"))), F.lit(0)).alias("_qm"),
     )
+    out = per_doc.withColumn("_ex", F.least(F.col("_ex_all"), F.lit(rules.exclaim_max)))
     amp = F.col("_ex") * F.lit(rules.exclaim_weight) + F.when(
         F.col("_qm") > 1, F.when(F.col("_qm") <= 3, F.col("_qm") * F.lit(rules.question_weight)).otherwise(rules.question_cap)
     ).otherwise(0.0)
-    out = punct.join(per_doc, key, "left").withColumn("_amp", amp)
+    out = out.withColumn("_amp", amp)
     total_s = F.col("valence_sum")
     adj = F.when(total_s > 0, total_s + F.col("_amp")).when(total_s < 0, total_s - F.col("_amp")).otherwise(total_s)
     compound = F.least(F.greatest(adj / F.sqrt(adj * adj + F.lit(rules.alpha)), F.lit(-1.0)), F.lit(1.0))
@@ -227,12 +232,12 @@ def lexicon_scores(
     total = pos_sum2 + F.abs(neg_sum2) + F.col("_neu")
     return out.select(
         key,
-        F.when(F.col("n_tokens").isNotNull(), compound).alias("compound"),
+        F.when(F.col("n_tokens") > 0, compound).alias("compound"),
         F.abs(safe_div(pos_sum2, total)).alias("pos"),
         F.abs(safe_div(neg_sum2, total)).alias("neg"),
         F.abs(safe_div(F.col("_neu").cast("double"), total)).alias("neu"),
         "valence_sum",
-        F.coalesce(F.col("n_tokens"), F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.col("n_tokens").cast("bigint").alias("n_tokens"),
     )
 
 
