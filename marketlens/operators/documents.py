@@ -125,14 +125,19 @@ def page_text(pages: DataFrame) -> DataFrame:
     return pages.select("url", title_of("html").alias("title"), visible_text("html").alias("text"), "fetched_at")
 
 
-def document_statistics(texts: DataFrame, *, excerpt: int = 400) -> DataFrame:
-    """Word count, leading excerpt and retrieval time to the minute (UTC)."""
-    return texts.select(
-        "url",
+def statistics_columns(*, excerpt: int = 400) -> list[Column]:
+    """Word count, leading excerpt and retrieval time to the minute (UTC) of a text row
+    ``(text, fetched_at)``."""
+    return [
         word_count("text").alias("word_count"),
         F.substring("text", 1, excerpt).alias("text_excerpt"),
         F.date_format(F.col("fetched_at"), "yyyy-MM-dd HH:mm").alias("retrieved_on"),
-    )
+    ]
+
+
+def document_statistics(texts: DataFrame, *, excerpt: int = 400) -> DataFrame:
+    """Word count, leading excerpt and retrieval time to the minute (UTC)."""
+    return texts.select("url", *statistics_columns(excerpt=excerpt))
 
 
 @dataclass(frozen=True)

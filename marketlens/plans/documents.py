@@ -69,9 +69,8 @@ def document_sentiment(
     linked = pages.join(links.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
     texts = D.page_text(linked)
     date, year = D.meeting_date("title")
-    described = D.document_statistics(texts).join(
-        texts.select("url", "title", date.alias("date"), year.alias("year")), "url", "inner"
-    )
+    # Title, meeting date and statistics all come from one projection of the texts.
+    described = texts.select("url", "title", date.alias("date"), year.alias("year"), *D.statistics_columns())
     scores = D.lexicon_scores(texts, _lexicon(spark, tables_dir))
     per_page = described.join(scores.withColumnRenamed("pos", "pos_share"), "url", "left")
     out = links.join(per_page, links["link"] == per_page["url"], "left")
