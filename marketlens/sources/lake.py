@@ -97,7 +97,7 @@ def static_table_scan(
         reader = reader.schema(schema)
     df = reader.csv(path)
     if date_column is not None and dict(df.dtypes).get(date_column) == "string":
-        df = df.withColumn(date_column, F.try_to_date(F.col(date_column), F.lit(date_format)))
+        df = df.withColumn(date_column, F.try_to_date(F.col(date_column), date_format))
     return df.cache() if cache else df
 
 
