@@ -29,10 +29,14 @@ MAIN_ARRAY = {
 
 
 def distinct_payloads(landed: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``batch_id`` (copies landed twice collapse), optionally of some kinds."""
+    """One row per ``batch_id`` (copies landed twice collapse), optionally of some kinds.
+
+    On a stream the copies are kept: deduplicating them would need state that grows
+    without bound, and a copy only yields rows equal to the first copy's, which the
+    keep-last read of the table collapses."""
     if kinds is not None:
         landed = landed.filter(F.col("kind").isin(list(kinds)))
-    return landed.dropDuplicates(["batch_id"])
+    return landed if landed.isStreaming else landed.dropDuplicates(["batch_id"])
 
 
 def with_json(payloads: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Streaming macro refresh: observation payloads are read as they land, parsed, and
 appended to the observations table; the table is read keep-last.
 
-The stream keeps no state of its own. Each micro-batch appends typed rows that carry
-their landing id and position, so replaying a micro-batch (after a restart from the
-checkpoint) or landing a payload twice only appends rows identical to rows already
-there, and the keep-last read returns the same answer. A watermark on observation date
-is deliberately absent: revisions of old periods are valid and must win.
+Two streaming queries share the landing folder: one appends typed observation rows to
+the observations table, the other appends failed payloads with their reason to a reject
+table. Both use Spark's file sink, whose commit log under the table makes every
+micro-batch exactly-once: after a restart from the checkpoint a micro-batch is either
+already committed or written again in full, and readers of the table see committed
+files only. The stream keeps no state of its own. A payload landed twice only appends
+rows equal to rows already there, and the keep-last read returns the same answer. A
+watermark on observation date is deliberately absent: revisions of old periods are
+valid and must win.
 """
 
 from __future__ import annotations
@@ -18,19 +22,14 @@ from marketlens.sources import payloads as S
 from marketlens.sources.tables import SCHEMAS
 
 OBS_COLUMNS = ("series_id", "date", "value", "batch_id", "fetch_datetime", "seq")
+REJECT_COLUMNS = ("batch_id", "fetch_datetime", "kind", "identifier", "status", "error_code", "message")
 
 
-def _batch_writer(table_path: str, rejects_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        obs_payloads = batch.filter(F.col("kind") == "series_observations")
-        status = S.triage(obs_payloads)
-        status.filter(F.col("status") == "failed").withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(
-            rejects_path
-        )
-        rows = S.macro_observations(obs_payloads).filter(F.col("date").isNotNull())
-        rows.select(*OBS_COLUMNS).write.mode("append").parquet(table_path)
-
-    return write
+def _landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS["landed_payloads"]).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(landing_path).filter(F.col("kind") == "series_observations")
 
 
 def start_macro_refresh(
@@ -43,17 +42,24 @@ def start_macro_refresh(
     max_files_per_trigger: int | None = None,
 ):
     """Start the refresh over every file landed at ``landing_path`` so far and return the
-    running query (``trigger(availableNow=True)``: it stops when caught up)."""
-    reader = spark.readStream.schema(SCHEMAS["landed_payloads"]).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(landing_path)
-    return (
-        stream.writeStream.foreachBatch(_batch_writer(table_path, rejects_path))
-        .option("checkpointLocation", checkpoint_path)
+    two running queries, observations then rejects (``trigger(availableNow=True)``: they
+    stop when caught up)."""
+    payloads = _landing_stream(spark, landing_path, max_files_per_trigger)
+    rows = S.macro_observations(payloads).filter(F.col("date").isNotNull()).select(*OBS_COLUMNS)
+    rejects = S.triage(payloads).filter(F.col("status") == "failed").select(*REJECT_COLUMNS)
+    observations = (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint_path}/observations")
         .trigger(availableNow=True)
-        .start()
+        .start(table_path)
     )
+    failed = (
+        rejects.writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint_path}/rejects")
+        .trigger(availableNow=True)
+        .start(rejects_path)
+    )
+    return observations, failed
 
 
 def read_observations(spark: SparkSession, table_path: str) -> DataFrame:
@@ -67,8 +73,7 @@ def read_observations(spark: SparkSession, table_path: str) -> DataFrame:
 
 def refresh(spark: SparkSession, landing_path: str, out: str) -> DataFrame:
     """Run the refresh until it has caught up, then return the table."""
-    query = start_macro_refresh(
-        spark, landing_path, f"{out}/observations", f"{out}/rejects", f"{out}/_checkpoint"
-    )
-    query.awaitTermination()
+    queries = start_macro_refresh(spark, landing_path, f"{out}/observations", f"{out}/rejects", f"{out}/_checkpoint")
+    for query in queries:
+        query.awaitTermination()
     return read_observations(spark, f"{out}/observations")

@@ -108,6 +108,9 @@ def test_streaming_refresh_equals_batch_and_survives_replay(spark, data_root, sc
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert read_observations(spark, f"{out}/observations").count() == got.count()
+    failed = S.triage(landed.filter(F.col("kind") == "series_observations")).filter("status = 'failed'")
+    stored = spark.read.parquet(f"{out}/rejects").select("batch_id").distinct()
+    assert sorted(r[0] for r in stored.collect()) == sorted(r[0] for r in failed.select("batch_id").collect())
 
 
 @pytest.mark.parametrize("zones", [["crypto", "macro"]])
