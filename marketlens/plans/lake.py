@@ -103,12 +103,14 @@ def snapshot_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def macro_panel_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The named macro panel written to a new table; returns one manifest row with the
-    number and sorted names of the series written and the row count."""
-    out = run_dir(spark, "macro_panel_write")
+    """The named macro panel written as the new version of the panel table, replacing the
+    previous one for readers (who take the newest version) without deleting files they
+    may hold; returns one manifest row with the number and sorted names of the series
+    written and the row count."""
+    root = f"{work_dir(spark)}/marketlens/lake/macro_panel"
     panel = named_series_panel(spark, tables_dir)
-    panel.write.mode("errorifexists").parquet(f"{out}/macro_panel")
-    back = spark.read.parquet(f"{out}/macro_panel")
+    panel.write.mode("errorifexists").parquet(f"{root}/v={new_run_id()}")
+    back = spark.read.parquet(LS.newest_version(spark, root))
     return back.agg(
         F.count_distinct("series_name").alias("num_series"),
         F.sort_array(F.collect_set("series_name")).alias("series_names"),
