@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -37,8 +37,9 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    """A run identifier that sorts by start time and never repeats."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """A run identifier that sorts by start time (to the microsecond, UTC) and never
+    repeats."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
