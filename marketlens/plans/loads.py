@@ -67,7 +67,7 @@ def price_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | None =
     write_prices(spark, pts, out)
     appended = spark.read.parquet(f"{out}/crypto")
     root = f"{out}/prices_compacted"
-    compact(spark, appended, PRICE_POINT, ("fetch_datetime", "batch_id"), root, ["vs_currency"], "1")
+    compact(spark, appended, PRICE_POINT, ("fetch_datetime", "batch_id", "seq"), root, ["vs_currency"], "1")
     K.append_manifest(file_manifest(spark, newest_version(spark, root), source_type="crypto", data_type="prices_compacted", key="coin_id"), f"{out}/manifest")
     back = spark.read.parquet(newest_version(spark, root))
     return back.select("coin_id", "vs_currency", "timestamp", "price", "market_cap", "total_volume")

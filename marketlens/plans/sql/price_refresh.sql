@@ -10,7 +10,7 @@ as_of_clock AS (SELECT max(fetch_datetime) AS t FROM ok),
 pts AS (SELECT batch_id, fetch_datetime, identifier, vs_currency, v, unnest(from_json(json_extract(v, '$.prices'), '["json"]')) AS pt,
                generate_subscripts(from_json(json_extract(v, '$.prices'), '["json"]'), 1) - 1 AS i FROM ok),
 z AS (
-  SELECT identifier AS coin_id, vs_currency, batch_id, fetch_datetime,
+  SELECT identifier AS coin_id, vs_currency, batch_id, fetch_datetime, i,
          epoch_ms(CAST(json_extract_string(pt, '$[0]') AS BIGINT))::TIMESTAMPTZ AS timestamp,
          CASE WHEN json_type(pt, '$[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(pt, '$[1]') AS DOUBLE) END AS price,
          CASE WHEN json_type(v, '$.market_caps[' || i || '][1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(v, '$.market_caps[' || i || '][1]') AS DOUBLE) END AS market_cap,
@@ -19,4 +19,4 @@ z AS (
 )
 SELECT coin_id, vs_currency, timestamp, price, market_cap, total_volume FROM z, as_of_clock
 WHERE timestamp <= as_of_clock.t AND timestamp >= as_of_clock.t - INTERVAL 30 DAY
-QUALIFY row_number() OVER (PARTITION BY coin_id, vs_currency, timestamp ORDER BY fetch_datetime DESC, batch_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY coin_id, vs_currency, timestamp ORDER BY fetch_datetime DESC, batch_id DESC, i DESC) = 1
