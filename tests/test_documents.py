@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from html.parser import HTMLParser
 
 import pytest
 
@@ -206,3 +207,39 @@ def test_document_sentiment_follows_every_index_link(spark, data_root):
             assert r["word_count"] is not None and r["compound"] == pytest.approx(scores[r["url"]])
         else:
             assert r["word_count"] is None and r["compound"] is None and r["regime"] is None
+
+
+class _TextOf(HTMLParser):
+    """Visible text by the standard library's parser: all data outside scripts and
+    styles, with character references decoded and tags read as spaces."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.parts: list[str] = []
+        self.hidden = 0
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in ("script", "style")
+        self.parts.append(" ")
+
+    def handle_endtag(self, tag):
+        if tag in ("script", "style") and self.hidden:
+            self.hidden -= 1
+        self.parts.append(" ")
+
+    def handle_data(self, data):
+        if not self.hidden:
+            self.parts.append(data)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_text_matches_an_html_parser(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    pages = {r["url"]: r["html"] for r in spark.read.parquet(f"{tables}/policy_pages.parquet").collect()}
+    got = {r["url"]: r["text"] for r in P.extract_page_text(spark, tables).collect()}
+    assert set(got) == set(pages)
+    for url, html in pages.items():
+        parser = _TextOf()
+        parser.feed(html)
+        parser.close()
+        assert got[url].split() == "".join(parser.parts).split(), url
