@@ -127,8 +127,9 @@ def test_rules_on_made_up_sentences(spark):
     assert c[5] == 0.0
 
 
-def test_lexicon_sentiment_matches_plain_scorer_on_landed_pages(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_lexicon_sentiment_matches_plain_scorer_on_landed_pages(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
     lexicon = {r["token"]: (r["valence"], r["kind"]) for r in spark.read.parquet(f"{folder}/sentiment_lexicon.parquet").collect()}
     texts = {
         r["url"]: r["text"]
