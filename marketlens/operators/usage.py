@@ -1,11 +1,12 @@
 """Audit of API usage against client quotas from a request log.
 
-Trailing-window counts are range windows over time per client. A client can make a very
-large share of all calls, so a client's calls are cut into buckets as wide as the longest
-window and every call is also copied into the next bucket as context: each bucket then
-holds all calls any of its own calls can see, the windows run per (client, bucket), and
-only the bucket's own calls are kept. The result is exact, and a task never holds more
-than two buckets of one client.
+A client can make a very large share of all calls, so no operator here holds a client's
+calls in one task. Trailing-window counts are differences of running counts: the calls
+at or before a call's instant minus the calls strictly before the window's lower edge.
+Both come from one pass over the calls and one probe row per call and window, cut into
+(client, hour) buckets: a running count inside the bucket plus the number of calls in
+the client's earlier buckets, taken from a table with one row per (client, hour). The
+result is exact and a task holds one client-hour of rows.
 """
 
 from __future__ import annotations
@@ -26,19 +27,49 @@ _MICROS = 1_000_000
 
 
 def trailing_counts(
-    log: DataFrame, *, key: str = "client", ts: str = "ts", windows: Sequence[int] = WINDOWS, id_col: str = "request_id"
+    log: DataFrame,
+    *,
+    key: str = "client",
+    ts: str = "ts",
+    windows: Sequence[int] = WINDOWS,
+    id_col: str = "request_id",
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """``calls_<w>s``: the key's calls at instants ``t`` with ``ts - w <= t <= ts`` (both
-    edges, the call itself and ties included), for every window ``w`` in seconds."""
-    span = max(windows) * _MICROS
+    edges, the call itself and ties included), for every window ``w`` in seconds.
+    ``id_col`` must identify a call."""
     t = F.unix_micros(F.col(ts))
-    base = log.select(id_col, key, ts, t.alias("_t"), F.floor(t / F.lit(span)).alias("_bucket"))
-    own = base.withColumn("_own", F.lit(True))
-    context = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(context)
-    w = Window.partitionBy(key, "_bucket").orderBy("_t")
-    cols = [F.count(F.lit(1)).over(w.rangeBetween(-s * _MICROS, 0)).alias(f"calls_{s}s") for s in windows]
-    return both.select(id_col, key, ts, "_own", *cols).filter("_own").drop("_own")
+    calls = log.select(id_col, key, ts, t.alias("_at"))
+    edges = F.array(*[F.struct(F.lit(w).alias("w"), (F.col("_at") - F.lit(w * _MICROS)).alias("at")) for w in windows])
+    probes = calls.select(id_col, key, F.inline(edges)).select(
+        id_col, key, F.lit(None).cast("timestamp").alias(ts), F.col("w").alias("_w"), F.col("at").alias("_at"),
+        F.lit(0).alias("_call"),
+    )
+    rows = calls.select(id_col, key, ts, F.lit(None).cast("int").alias("_w"), "_at", F.lit(1).alias("_call"))
+    both = rows.unionByName(probes).withColumn("_bucket", F.floor(F.col("_at") / F.lit(bucket_seconds * _MICROS)))
+    per_bucket = both.groupBy(key, "_bucket").agg(F.sum("_call").alias("_n"))
+    # One row per (client, hour): a client's whole history is a few thousand rows here.
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(key, "_bucket").orderBy("_at")
+    at_or_before = F.sum("_call").over(inside.rangeBetween(Window.unboundedPreceding, 0))
+    strictly_before = F.coalesce(F.sum("_call").over(inside.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counted = both.join(offsets, [key, "_bucket"], "inner").select(
+        id_col,
+        key,
+        ts,
+        "_w",
+        F.when(F.col("_call") == 1, F.col("_offset") + at_or_before).alias("_le"),
+        F.when(F.col("_call") == 0, F.col("_offset") + strictly_before).alias("_lt"),
+    )
+    per_call = counted.groupBy(id_col, key).agg(
+        F.max(ts).alias(ts),
+        F.max("_le").alias("_le"),
+        *[F.max(F.when(F.col("_w") == w, F.col("_lt"))).alias(f"_lt_{w}") for w in windows],
+    )
+    return per_call.select(
+        id_col, key, ts, *[(F.col("_le") - F.col(f"_lt_{w}")).cast("bigint").alias(f"calls_{w}s") for w in windows]
+    )
 
 
 def quota_usage(log: DataFrame, quotas: Mapping[str, Mapping[int, int]] = DEFAULT_QUOTAS) -> DataFrame:
