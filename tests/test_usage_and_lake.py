@@ -40,7 +40,8 @@ def test_waits_match_brute_force(spark):
     start = dt.datetime(2024, 1, 1)
     quotas = {"crypto_free": {60: 5}, "macro": {60: 8, 3600: 20}}
     rows = [
-        (i, rng.choice(["crypto_free", "macro", "other"]), start + dt.timedelta(seconds=round(rng.uniform(0, 900), 3)))
+        # Whole seconds over two hours: bursts at one instant and windows across hours.
+        (i, rng.choice(["crypto_free", "macro", "other"]), start + dt.timedelta(seconds=round(rng.uniform(3000, 7800))))
         for i in range(300)
     ]
     log = spark.createDataFrame(rows, "request_id BIGINT, client STRING, ts TIMESTAMP")
