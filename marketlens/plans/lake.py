@@ -152,6 +152,13 @@ def result_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.latest_export(spark, root, "regimes", schema)
 
 
+def provenance_stamp(spark: SparkSession, tables_dir: str, source: str = K.DEFAULT_SOURCE) -> DataFrame:
+    """Price points parsed from landed charts with their provenance: they carry their
+    fetch time already, which is kept, and gain the data source they lack."""
+    points = S.chart_points(S.chart_payloads(read_table(spark, tables_dir, "landed_payloads")))
+    return K.provenance_stamp(points, source=source)
+
+
 def latest_batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest landed batch of every dataset, chosen by fetch time."""
     return LS.latest_batches(read_table(spark, tables_dir, "landed_payloads"))

@@ -79,6 +79,14 @@ def cross_asset_correlation(
     return out
 
 
+def rolling_correlation(
+    spark: SparkSession, tables_dir: str, tickers: Sequence[str] = HOT_TICKERS, window: int = 90
+) -> DataFrame:
+    """Rolling correlation of daily returns over the last ``window`` common dates, per
+    date and asset pair (both orders), without writing an export."""
+    return P.rolling_correlation(_pairs(spark, tables_dir, tickers), window=window)
+
+
 def _latest_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = read_table(spark, tables_dir, "macro_observations")
     return keep_last(obs, ["series_id", "date"], ARRIVAL).select("series_id", "date", "value")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import drop_missing as drop_missing_rows
 from marketlens.operators import regimes as R
 from marketlens.operators.timeseries import drawdown as drawdown_op
 from marketlens.plans.common import new_run_id, work_dir
@@ -13,6 +14,8 @@ from marketlens.sources.tables import read_table
 
 INDEX_TICKER = "^XMI"
 VOL_TICKER = "^XVL"
+# Price fields a complete daily bar must carry (volume is absent for index tickers).
+BAR_FIELDS = ("open", "high", "low", "close", "adj_close")
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +84,24 @@ def drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = R.latest_bars(_bars(spark, tables_dir).select("ticker", "date", "close", "fetch_datetime", "batch_id"))
     kept = bars.filter(F.col("close").isNotNull())
     return drawdown_op(kept, ["ticker"], "date", "close").select("ticker", "date", "close", "drawdown")
+
+
+def bull_bear_label(spark: SparkSession, tables_dir: str, bear_at: float = -20.0) -> DataFrame:
+    """Bull or bear label of every ticker's trading day: Bear when the drawdown from the
+    running peak of the close is at or below ``bear_at`` percent."""
+    return drawdown(spark, tables_dir).select(
+        "ticker", "date", "drawdown", R.bull_bear_label("drawdown", bear_at=bear_at).alias("bull_bear_regime")
+    )
+
+
+def combined_regime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combined regime of every paired trading day from its bull/bear and
+    volatility labels."""
+    return regime_table(spark, tables_dir).select("date", "bull_bear_regime", "vix_regime", "market_regime")
+
+
+def drop_missing(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = BAR_FIELDS) -> DataFrame:
+    """The latest bar of every ticker and date, keeping only bars where every price field
+    is present."""
+    bars = R.latest_bars(_bars(spark, tables_dir))
+    return drop_missing_rows(bars, list(fields)).select("ticker", "date", *fields, "volume")

@@ -16,9 +16,15 @@ def folder(data_root):
     return f"{data_root}/sf0.01"
 
 
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def _same(a, b):
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    cols = a.columns
+    got = sorted((tuple(r) for r in a.collect()), key=_key)
+    want = sorted((tuple(r) for r in b.select(*cols).collect()), key=_key)
+    assert got == want
 
 
 def test_result_export_reads_back_the_regime_table(spark, folder):
@@ -57,3 +63,10 @@ def test_initial_load_writes_every_parsed_row(spark, folder):
     landed = read_table(spark, folder, "landed_payloads")
     assert out[("macro", "observations")] == S.macro_observations(landed).count()
     assert out[("crypto", "prices")] == S.chart_points(S.chart_payloads(landed)).count()
+
+
+def test_provenance_stamp_keeps_fetch_time_and_adds_the_source(spark, folder):
+    stamped = lake.provenance_stamp(spark, folder)
+    points = S.chart_points(S.chart_payloads(read_table(spark, folder, "landed_payloads")))
+    _same(stamped.drop("data_source"), points)
+    assert stamped.filter(F.col("data_source").isNull()).count() == 0
