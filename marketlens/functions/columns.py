@@ -43,6 +43,12 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def format_utc(ts: str | Column, fmt: str, session_time_zone: str) -> Column:
+    """An instant written in UTC with a datetime pattern, whatever the session time zone
+    (``session_time_zone`` is the session's ``spark.sql.session.timeZone``)."""
+    return F.date_format(F.to_utc_timestamp(col(ts), session_time_zone), fmt)
+
+
 def parse_ymd(text: str | Column) -> Column:
     """A real calendar date written exactly as YYYY-MM-DD, else NULL."""
     t = col(text)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import broadcast_if_small, safe_div
+from marketlens.functions.columns import broadcast_if_small, format_utc, safe_div
 
 ANCHOR_HREF = r'(?i)<a\s[^>]*?href="([^"]*)"'
 TITLE = r"(?is)<title[^>]*>(.*?)</title>"
@@ -125,19 +125,23 @@ def page_text(pages: DataFrame) -> DataFrame:
     return pages.select("url", title_of("html").alias("title"), visible_text("html").alias("text"), "fetched_at")
 
 
-def statistics_columns(*, excerpt: int = 400) -> list[Column]:
+def statistics_columns(session_time_zone: str, *, excerpt: int = 400) -> list[Column]:
     """Word count, leading excerpt and retrieval time to the minute (UTC) of a text row
     ``(text, fetched_at)``."""
     return [
         word_count("text").alias("word_count"),
         F.substring("text", 1, excerpt).alias("text_excerpt"),
-        F.date_format(F.col("fetched_at"), "yyyy-MM-dd HH:mm").alias("retrieved_on"),
+        format_utc("fetched_at", "yyyy-MM-dd HH:mm", session_time_zone).alias("retrieved_on"),
     ]
 
 
+def session_time_zone(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
 def document_statistics(texts: DataFrame, *, excerpt: int = 400) -> DataFrame:
     """Word count, leading excerpt and retrieval time to the minute (UTC)."""
-    return texts.select("url", *statistics_columns(excerpt=excerpt))
+    return texts.select("url", *statistics_columns(session_time_zone(texts), excerpt=excerpt))
 
 
 @dataclass(frozen=True)

@@ -70,7 +70,9 @@ def document_sentiment(
     texts = D.page_text(linked)
     date, year = D.meeting_date("title")
     # Title, meeting date and statistics all come from one projection of the texts.
-    described = texts.select("url", "title", date.alias("date"), year.alias("year"), *D.statistics_columns())
+    described = texts.select(
+        "url", "title", date.alias("date"), year.alias("year"), *D.statistics_columns(D.session_time_zone(texts))
+    )
     scores = D.lexicon_scores(texts, _lexicon(spark, tables_dir))
     per_page = described.join(scores.withColumnRenamed("pos", "pos_share"), "url", "left")
     out = links.join(per_page, links["link"] == per_page["url"], "left")

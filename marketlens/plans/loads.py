@@ -57,10 +57,9 @@ def price_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | None =
     each (coin, currency, instant) appears once, the latest arrival winning."""
     out = run_dir(spark, "price_refresh")
     charts = S.chart_payloads(read_table(spark, tables_dir, "landed_payloads")).filter("aligned").checkpoint(eager=True)
-    if as_of is None:
-        # One scalar: the newest fetch among the chart payloads.
-        as_of = charts.agg(F.max("fetch_datetime")).first()[0]
-    clock = F.lit(as_of).cast("timestamp")
+    # The clock: the given instant, or the newest fetch among the chart payloads as a
+    # scalar subquery, so the value never passes through the driver's local time zone.
+    clock = charts.agg(F.max("fetch_datetime")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
     pts = S.chart_points(charts).filter(
         (F.col("timestamp") <= clock) & (F.col("timestamp") >= clock - F.expr(f"INTERVAL {int(days)} DAYS"))
     )
