@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.columns import ARRIVAL, PRICE_ARRIVAL, broadcast_if_small
 from marketlens.operators.panel import macro_category as category_of
@@ -25,12 +26,19 @@ PRICE_POINT = ["coin_id", "vs_currency", "timestamp"]
 
 
 def file_manifest(
-    spark: SparkSession, path: str, *, source_type: str, data_type: str, batch_id: int = 0, key: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    source_type: str,
+    data_type: str,
+    batch_id: int = 0,
+    key: str | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """One manifest row per data file under ``path``: its size from the scan's file
     metadata, and as extras its row count and (with ``key``) how many distinct keys it
     holds."""
-    data = spark.read.parquet(path)
+    data = K.read_back(spark, path, schema) if schema is not None else spark.read.parquet(path)
     per_file = data.groupBy(
         F.col("_metadata.file_path").alias("data_filepath"), F.col("_metadata.file_size").alias("file_size_bytes")
     ).agg(
@@ -52,18 +60,20 @@ def write_prices(spark: SparkSession, prices: DataFrame, out: str) -> str:
     with provenance where absent, and log every written file in the manifest."""
     rows = K.with_fetch_date(K.provenance_stamp(prices)).withColumn("dataset", K.crypto_dataset(F.lit("prices")))
     path = f"{out}/crypto"
-    K.append_partitioned(rows, path, ["dataset", "fetch_date"])
+    schema = K.append_partitioned(rows, path, ["dataset", "fetch_date"])
     # Only the files of this dataset: other datasets (snapshots) share the crypto folder.
     written = f"{path}/dataset=prices"
-    K.append_manifest(file_manifest(spark, written, source_type="crypto", data_type="prices", key="coin_id"), f"{out}/manifest")
-    return path
+    dataset_schema = StructType([f for f in schema.fields if f.name != "dataset"])
+    manifest = file_manifest(spark, written, source_type="crypto", data_type="prices", key="coin_id", schema=dataset_schema)
+    K.append_manifest(manifest, f"{out}/manifest")
+    return path, schema
 
 
 def crypto_lake_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every price history row appended to the crypto lake and read back."""
     out = run_dir(spark, "crypto_lake_write")
-    path = write_prices(spark, read_table(spark, tables_dir, "price_history"), out)
-    back = spark.read.parquet(path)
+    path, schema = write_prices(spark, read_table(spark, tables_dir, "price_history"), out)
+    back = K.read_back(spark, path, schema)
     return back.select(
         "coin_id", "vs_currency", "timestamp", "price", "batch_id", "seq", "dataset", F.col("fetch_date").cast("date")
     )
@@ -83,9 +93,10 @@ def macro_lake_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "macro_lake_write")
     rows = K.with_fetch_date(route_macro(spark, tables_dir, read_table(spark, tables_dir, "macro_observations")))
     path = f"{out}/macro"
-    K.append_partitioned(rows, path, ["category", "fetch_date"])
-    K.append_manifest(file_manifest(spark, path, source_type="macro", data_type="observations", key="series_id"), f"{out}/manifest")
-    back = spark.read.parquet(path)
+    schema = K.append_partitioned(rows, path, ["category", "fetch_date"])
+    manifest = file_manifest(spark, path, source_type="macro", data_type="observations", key="series_id", schema=schema)
+    K.append_manifest(manifest, f"{out}/manifest")
+    back = K.read_back(spark, path, schema)
     return back.select("series_id", "date", "value", "batch_id", "seq", "category", F.col("fetch_date").cast("date"))
 
 
@@ -110,7 +121,7 @@ def macro_panel_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{work_dir(spark)}/marketlens/lake/macro_panel"
     panel = named_series_panel(spark, tables_dir)
     panel.write.mode("errorifexists").parquet(f"{root}/v={new_run_id()}")
-    back = spark.read.parquet(LS.newest_version(spark, root))
+    back = K.read_back(spark, LS.newest_version(spark, root), panel.schema)
     return back.agg(
         F.count_distinct("series_name").alias("num_series"),
         F.sort_array(F.collect_set("series_name")).alias("series_names"),
@@ -130,10 +141,9 @@ def lake_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     written to a new versioned folder partitioned by currency; readers take the newest
     version, so the switch never touches files being read."""
     root = f"{work_dir(spark)}/marketlens/lake/prices_compacted"
-    LS.compact(
-        spark, read_table(spark, tables_dir, "price_history"), PRICE_POINT, PRICE_ARRIVAL, root, ["vs_currency"], new_run_id()
-    )
-    back = spark.read.parquet(LS.newest_version(spark, root))
+    prices = read_table(spark, tables_dir, "price_history")
+    LS.compact(spark, prices, PRICE_POINT, PRICE_ARRIVAL, root, ["vs_currency"], new_run_id())
+    back = K.read_back(spark, LS.newest_version(spark, root), prices.schema)
     return back.select("coin_id", "vs_currency", "timestamp", "price", "batch_id")
 
 

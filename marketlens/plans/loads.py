@@ -42,8 +42,11 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.chart_rejects(charts).write.mode("errorifexists").parquet(f"{out}/chart_rejects")
     write_prices(spark, S.chart_points(charts).withColumn("data_source", F.lit(S.SNAPSHOT_SOURCE)), out)
     obs = K.with_fetch_date(route_macro(spark, tables_dir, S.macro_observations(landed)))
-    K.append_partitioned(obs, f"{out}/macro", ["category", "fetch_date"])
-    K.append_manifest(file_manifest(spark, f"{out}/macro", source_type="macro", data_type="observations", key="series_id"), f"{out}/manifest")
+    obs_schema = K.append_partitioned(obs, f"{out}/macro", ["category", "fetch_date"])
+    manifest = file_manifest(
+        spark, f"{out}/macro", source_type="macro", data_type="observations", key="series_id", schema=obs_schema
+    )
+    K.append_manifest(manifest, f"{out}/manifest")
     m = K.read_manifest(spark, f"{out}/manifest")
     rows = F.coalesce(F.col("extra")["rows"].cast("bigint"), F.col("extra")["num_coins"].cast("bigint"))
     return m.groupBy("source_type", "data_type").agg(
@@ -63,12 +66,16 @@ def price_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | None =
     pts = S.chart_points(charts).filter(
         (F.col("timestamp") <= clock) & (F.col("timestamp") >= clock - F.expr(f"INTERVAL {int(days)} DAYS"))
     )
-    write_prices(spark, pts, out)
-    appended = spark.read.parquet(f"{out}/crypto")
+    path, schema = write_prices(spark, pts, out)
+    appended = K.read_back(spark, path, schema)
     root = f"{out}/prices_compacted"
     compact(spark, appended, PRICE_POINT, ("fetch_datetime", "batch_id", "seq"), root, ["vs_currency"], "1")
-    K.append_manifest(file_manifest(spark, newest_version(spark, root), source_type="crypto", data_type="prices_compacted", key="coin_id"), f"{out}/manifest")
-    back = spark.read.parquet(newest_version(spark, root))
+    compacted = newest_version(spark, root)
+    manifest = file_manifest(
+        spark, compacted, source_type="crypto", data_type="prices_compacted", key="coin_id", schema=schema
+    )
+    K.append_manifest(manifest, f"{out}/manifest")
+    back = K.read_back(spark, compacted, schema)
     return back.select("coin_id", "vs_currency", "timestamp", "price", "market_cap", "total_volume")
 
 

@@ -223,8 +223,9 @@ def strict_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> D
     the results are stored.
     """
     out = run_dir(spark, "strict_gate")
-    crypto_results(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/validation_results")
-    stored = spark.read.parquet(f"{out}/validation_results")
+    results = crypto_results(spark, tables_dir)
+    results.write.mode("errorifexists").parquet(f"{out}/validation_results")
+    stored = spark.read.schema(results.schema).parquet(f"{out}/validation_results")
     verdict = Q.gate(stored)
     if strict:
         row = verdict.first()

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.columns import keep_last, utc_date
 
@@ -63,18 +64,25 @@ def append_partitioned(
     *,
     fmt: str = "parquet",
     compression: str | None = None,
-) -> None:
+) -> StructType:
     """Append ``df`` under ``path``, partitioned by low-cardinality columns (dataset,
-    category, fetch date), never by a series id. Rows are rebalanced on the partition
-    columns first, so each task writes few files; adaptive execution splits a partition
-    value that holds a large share of the rows (a backfill day) over several tasks and
-    merges small ones."""
+    category, fetch date), never by a series id, and return the schema written. Rows are
+    rebalanced on the partition columns first, so each task writes few files; adaptive
+    execution splits a partition value that holds a large share of the rows (a backfill
+    day) over several tasks and merges small ones."""
     writer = df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).format(fmt)
     if compression:
         writer = writer.option("compression", compression)
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.save(path)
+    return df.schema
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` read with the schema it was written with, so a write
+    of no rows reads back as an empty table instead of failing schema inference."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def written_files(spark: SparkSession, path: str, *, fmt: str = "parquet") -> DataFrame:
