@@ -98,6 +98,9 @@ def long_panel(obs: DataFrame, names: Sequence[str], *, key: str = "series_name"
     """The panel in long form: one row per (date, name) for every date with a row of any
     chosen name and every chosen name, NULL where absent; the column set never depends
     on the data."""
+    if not names:
+        # No name chosen: no cell, but the same three columns.
+        return obs.select(F.col(time), F.col(key).cast("string").alias(key), F.col(value).cast("double").alias(value)).limit(0)
     wide = outer_align(obs, names, key=key, time=time, value=value)
     return wide.unpivot([time], list(names), key, value)
 

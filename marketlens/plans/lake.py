@@ -6,7 +6,7 @@ returns what it wrote, read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,11 +34,15 @@ def file_manifest(
     batch_id: int = 0,
     key: str | None = None,
     schema: StructType | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """One manifest row per data file under ``path``: its size from the scan's file
     metadata, and as extras its row count and (with ``key``) how many distinct keys it
     holds."""
     data = K.read_back(spark, path, schema) if schema is not None else spark.read.parquet(path)
+    if where is not None:
+        # A filter on partition columns: only the matching folders are listed and read.
+        data = data.filter(where)
     per_file = data.groupBy(
         F.col("_metadata.file_path").alias("data_filepath"), F.col("_metadata.file_size").alias("file_size_bytes")
     ).agg(
@@ -62,9 +66,10 @@ def write_prices(spark: SparkSession, prices: DataFrame, out: str) -> str:
     path = f"{out}/crypto"
     schema = K.append_partitioned(rows, path, ["dataset", "fetch_date"])
     # Only the files of this dataset: other datasets (snapshots) share the crypto folder.
-    written = f"{path}/dataset=prices"
-    dataset_schema = StructType([f for f in schema.fields if f.name != "dataset"])
-    manifest = file_manifest(spark, written, source_type="crypto", data_type="prices", key="coin_id", schema=dataset_schema)
+    manifest = file_manifest(
+        spark, path, source_type="crypto", data_type="prices", key="coin_id", schema=schema,
+        where=F.col("dataset") == "prices",
+    )
     K.append_manifest(manifest, f"{out}/manifest")
     return path, schema
 
@@ -120,8 +125,9 @@ def macro_panel_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     written and the row count."""
     root = f"{work_dir(spark)}/marketlens/lake/macro_panel"
     panel = named_series_panel(spark, tables_dir)
-    panel.write.mode("errorifexists").parquet(f"{root}/v={new_run_id()}")
-    back = K.read_back(spark, LS.newest_version(spark, root), panel.schema)
+    version = f"{root}/v={new_run_id()}"
+    panel.write.mode("errorifexists").parquet(version)
+    back = K.read_back(spark, version, panel.schema)
     return back.agg(
         F.count_distinct("series_name").alias("num_series"),
         F.sort_array(F.collect_set("series_name")).alias("series_names"),
@@ -142,8 +148,8 @@ def lake_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     version, so the switch never touches files being read."""
     root = f"{work_dir(spark)}/marketlens/lake/prices_compacted"
     prices = read_table(spark, tables_dir, "price_history")
-    LS.compact(spark, prices, PRICE_POINT, PRICE_ARRIVAL, root, ["vs_currency"], new_run_id())
-    back = K.read_back(spark, LS.newest_version(spark, root), prices.schema)
+    written = LS.compact(spark, prices, PRICE_POINT, PRICE_ARRIVAL, root, ["vs_currency"], new_run_id())
+    back = K.read_back(spark, written, prices.schema)
     return back.select("coin_id", "vs_currency", "timestamp", "price", "batch_id")
 
 

@@ -15,7 +15,7 @@ from marketlens.plans.lake import file_manifest, route_macro, write_prices
 from marketlens.plans.quality import crypto_results
 from marketlens.sinks import lake as K
 from marketlens.sources import payloads as S
-from marketlens.sources.lake import compact, newest_version
+from marketlens.sources.lake import compact
 from marketlens.sources.tables import read_table, table_path
 from marketlens.streaming.incremental import refresh
 
@@ -69,8 +69,7 @@ def price_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | None =
     path, schema = write_prices(spark, pts, out)
     appended = K.read_back(spark, path, schema)
     root = f"{out}/prices_compacted"
-    compact(spark, appended, PRICE_POINT, ("fetch_datetime", "batch_id", "seq"), root, ["vs_currency"], "1")
-    compacted = newest_version(spark, root)
+    compacted = compact(spark, appended, PRICE_POINT, ("fetch_datetime", "batch_id", "seq"), root, ["vs_currency"], "1")
     manifest = file_manifest(
         spark, compacted, source_type="crypto", data_type="prices_compacted", key="coin_id", schema=schema
     )

@@ -47,8 +47,9 @@ def compact(
 
 
 def newest_version(spark: SparkSession, root: str) -> str:
-    """The newest ``v=...`` folder under ``root``, found from a listing of file paths
-    (file contents are not read)."""
+    """The newest ``v=...`` folder under ``root`` that holds data files, found from a
+    listing of file paths (file contents are not read). A job that has just written a
+    version reads the path it wrote instead."""
     latest = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
