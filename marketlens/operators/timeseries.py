@@ -176,22 +176,24 @@ def coefficient_of_variation(std: str | Column, mean: str | Column) -> Column:
 
 def linear_trend(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Least-squares line of value against the 0-based row number after dropping nulls,
-    with fitted values; series with fewer than two rows give nothing."""
+    with fitted values; series with fewer than two rows give nothing.
+
+    The row number is a window per series; the coefficients are grouped aggregates,
+    which combine map-side, joined back on the series key."""
     kept = df.filter(F.col(value).isNotNull())
-    w = _w(keys, time)
-    whole = Window.partitionBy(*keys)
-    x = (F.row_number().over(w) - 1).cast("bigint")
-    out = kept.withColumn("x", x)
+    numbered = kept.withColumn("x", (F.row_number().over(_w(keys, time)) - 1).cast("bigint"))
     xd = F.col("x").cast("double")
-    out = (
-        out.withColumn("_n", F.count(F.lit(1)).over(whole))
-        .withColumn("slope", F.regr_slope(F.col(value), xd).over(whole))
-        .withColumn("intercept", F.regr_intercept(F.col(value), xd).over(whole))
+    fit = (
+        numbered.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.regr_slope(F.col(value), xd).alias("slope"),
+            F.regr_intercept(F.col(value), xd).alias("intercept"),
+        )
         .filter(F.col("_n") >= 2)
-        .withColumn("fitted", F.col("intercept") + F.col("slope") * xd)
         .drop("_n")
     )
-    return out
+    return numbered.join(fit, list(keys), "inner").withColumn("fitted", F.col("intercept") + F.col("slope") * xd)
 
 
 def coverage(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
