@@ -22,7 +22,11 @@ def job(name: str):
     module, _, function = name.rpartition(".")
     if not module:
         raise SystemExit(f"name the job as <module>.<function>, got {name!r}")
-    fn = getattr(importlib.import_module(f"marketlens.plans.{module}"), function, None)
+    try:
+        plans = importlib.import_module(f"marketlens.plans.{module}")
+    except ModuleNotFoundError:
+        raise SystemExit(f"no module marketlens.plans.{module}") from None
+    fn = getattr(plans, function, None)
     if not callable(fn):
         raise SystemExit(f"no job {function!r} in marketlens.plans.{module}")
     return fn
