@@ -29,12 +29,15 @@ from pyspark.sql import functions as F
 
 POS = "_pos"
 DAY_MICROS = 86_400_000_000
+YEAR_MICROS = 366 * DAY_MICROS
 _CONTEXT = ("_bucket", "_offset", "_peak_before", "_known_before", "_last_before")
 
 
 def time_bucket(time: str, bucket_micros: int = DAY_MICROS) -> Column:
-    """Bucket number of an instant: whole ``bucket_micros`` since the epoch."""
-    return F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_micros))
+    """Bucket number of an instant or a date: whole ``bucket_micros`` since the epoch.
+    Buckets only need to cut a series into ordered pieces, so a date may be taken at
+    midnight in the session time zone."""
+    return F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(bucket_micros))
 
 
 def with_context(

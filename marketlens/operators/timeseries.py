@@ -87,13 +87,22 @@ def growth_rate(
 
 
 def drawdown(
-    df: DataFrame, keys: Sequence[str], time: str, value: str, *, out: str = "drawdown", long_series: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    *,
+    out: str = "drawdown",
+    long_series: bool = False,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """``(value - peak) / peak * 100`` with ``peak`` the running maximum since the series'
     first row, in that order of operations; NULL where the peak is 0. Never positive.
-    With ``long_series`` the running peak is computed per (series, day)."""
+    With ``long_series`` the running peak is computed per (series, bucket): a UTC day
+    unless ``bucket`` gives another cut of the time axis."""
     if long_series:
-        peaked = L.with_context(df, keys, time, value).withColumn("_peak", L.running_max(keys, time, value))
+        ctx = L.with_context(df, keys, time, value, bucket=bucket)
+        peaked = ctx.withColumn("_peak", L.running_max(keys, time, value))
         peak = F.col("_peak")
         return L.drop_context(peaked.withColumn(out, safe_div(F.col(value) - peak, peak) * F.lit(100.0))).drop("_peak")
     peak = F.max(F.col(value)).over(_w_run(keys, time))

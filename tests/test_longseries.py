@@ -91,3 +91,22 @@ def test_chunked_rolling_volatility_equals_plain(series, chunk_rows, window):
 def test_window_longer_than_chunk_is_refused(series):
     with pytest.raises(ValueError):
         T.rolling_volatility(series.withColumnRenamed("price", "ret"), KEYS, "ts", "ret", window=30, chunk_rows=7)
+
+
+def test_regime_drawdown_carries_peaks_across_years(spark):
+    from marketlens.operators import regimes as R
+
+    rng = random.Random(9)
+    start = dt.date(2015, 1, 1)
+    rows, day = [], start
+    for _ in range(900):
+        day += dt.timedelta(days=rng.choice([1, 1, 1, 3, 9]))
+        rows.append((day, rng.choice([None, rng.uniform(50, 150)]) if rng.random() < 0.05 else rng.uniform(50, 150), 20.0))
+    aligned = spark.createDataFrame(rows, "date DATE, index_close DOUBLE, vol_close DOUBLE")
+    got = {r["date"]: r["drawdown"] for r in R.label_regimes(aligned).collect()}
+    peak = None
+    for d, close, _ in rows:
+        if close is not None:
+            peak = close if peak is None else max(peak, close)
+        want = None if close is None or peak is None else (close - peak) / peak * 100
+        assert (got[d] is None and want is None) or got[d] == pytest.approx(want), d
