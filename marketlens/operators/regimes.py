@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import broadcast_if_small, drop_missing, keep_last
-from marketlens.operators.longseries import YEAR_MICROS, time_bucket
 from marketlens.operators.timeseries import drawdown
 
 BAR_ARRIVAL = ("fetch_datetime", "batch_id")
@@ -93,10 +92,10 @@ def label_regimes(aligned: DataFrame, *, keys: Sequence[str] = (), bear_at: floa
     ``keys`` (e.g. a market column) lets one call label several markets; the running peak
     is taken over each market's whole input, before any output date filter.
     """
-    # Peaks run per (market, year) with the peak of earlier years carried in, so only one
-    # summary row per year is ever ordered as a whole.
-    yearly = time_bucket("date", YEAR_MICROS)
-    out = drawdown(aligned, list(keys), "date", "index_close", long_series=True, bucket=yearly)
+    # One row per trading day: a market's whole history is bounded by the calendar, so
+    # its running peak is one ordered window per market. (For longer series, drawdown's
+    # ``long_series`` path carries peaks between time buckets instead.)
+    out = drawdown(aligned, list(keys), "date", "index_close")
     out = (
         out.withColumn("bull_bear_regime", bull_bear_label("drawdown", bear_at=bear_at))
         .withColumn("vix_regime", volatility_label("vol_close"))
