@@ -121,3 +121,22 @@ def test_storage_statistics_add_up(spark, scratch, zones):
     stats = {r["zone"]: r for r in LS.storage_statistics(spark, f"{scratch}/lake", zones).collect()}
     assert stats[None]["n_files"] == stats["crypto"]["n_files"] + stats["macro"]["n_files"]
     assert stats[None]["size_mb"] == pytest.approx(stats["crypto"]["size_mb"] + stats["macro"]["size_mb"])
+
+
+def test_csv_headers_found_when_files_are_split_across_tasks(spark, scratch):
+    rows = [(f"c{i}", float(i), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "coin STRING, price DOUBLE, n INT")
+    df.select("coin", "price", "n").coalesce(1).write.option("header", True).csv(f"{scratch}/split/x")
+    df.select("n", "coin", "price").coalesce(1).write.option("header", True).csv(f"{scratch}/split/y")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Splits of 4 KB cut each file into many tasks; only the first split holds the header.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        headers = LS.file_headers(spark, f"{scratch}/split")
+        assert sorted(r["header"] for r in headers.collect()) == ["coin,price,n", "n,coin,price"]
+        got = LS.csv_folder_scan(spark, f"{scratch}/split", "*.csv")
+        assert sorted((r["coin"], float(r["price"]), int(r["n"])) for r in got.collect()) == sorted(rows * 2)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
