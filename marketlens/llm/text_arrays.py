@@ -88,12 +88,13 @@ def words(texts: Texts) -> Spans:
 
 def lines(texts: Texts) -> Spans:
     r"""The non-empty lines that splitting every text at ``\n`` gives."""
-    ends = np.union1d(np.flatnonzero(texts.data == 10), texts.starts[1:])
-    start = np.union1d(np.flatnonzero(texts.data == 10) + 1, texts.starts[:-1])
-    end = np.append(ends, len(texts.data))[np.searchsorted(ends, start)]
+    breaks = np.flatnonzero(texts.data == 10)
+    start = np.union1d(breaks + 1, texts.starts[:-1])
+    start = start[start < len(texts.data)]
+    text = np.searchsorted(texts.starts, start, "right") - 1
+    end = np.minimum(np.append(breaks, len(texts.data))[np.searchsorted(breaks, start)], texts.starts[text + 1])
     filled = end > start
-    start, end = start[filled], end[filled]
-    return Spans(start, end, np.searchsorted(texts.starts, start, "right") - 1)
+    return Spans(start[filled], end[filled], text[filled])
 
 
 _powers = np.ones((2, 1), np.uint64)
