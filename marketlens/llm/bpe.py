@@ -20,7 +20,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -34,7 +34,7 @@ SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
 
 NO_RANK = 1 << 60
 SHORT_WORD = 64
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 LONG_TEXT = 1_000_000
 
 
@@ -192,12 +192,14 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
-    """``encoded`` with the column ``decoded``: the text of its ids. Null ids give null."""
+    """``encoded`` with the column ``decoded``: the text of its ids. Null ids give null. An input
+    column named ``decoded`` is replaced."""
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    kept = encoded.drop("decoded")
 
-    @F.pandas_udf("string")
-    def decoded(column):
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         bpe = _encoder(sent.value)
-        return column.map(lambda x: None if x is None else bpe.decode(x))
+        texts = [None if x is None else bpe.decode(x) for x in batch.column(ids).to_pylist()]
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept.columns, "decoded"])
 
-    return encoded.withColumn("decoded", decoded(ids))
+    return kept.mapInArrow(T.map_batches(run), StructType(kept.schema.fields + [StructField("decoded", StringType())]))

@@ -158,11 +158,13 @@ def occurs_twice(keys: np.ndarray) -> np.ndarray:
 
 
 def map_batches(function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The function as ``mapInArrow`` wants it; batches without rows are left out."""
+    """The function as ``mapInArrow`` wants it. It gets rows of a few MB at a time, however
+    many Spark hands over at once, and never an empty batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            step = max(1, batch.num_rows * 2 * SLICE_BYTES // max(batch.nbytes, 1))
+            for first in range(0, batch.num_rows, step):
+                yield function(batch.slice(first, step))
 
     return run
