@@ -196,10 +196,11 @@ def decode_documents(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> D
     column named ``decoded`` is replaced."""
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     kept = encoded.drop("decoded")
+    names = [*kept.columns, "decoded"]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         bpe = _encoder(sent.value)
         texts = [None if x is None else bpe.decode(x) for x in batch.column(ids).to_pylist()]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept.columns, "decoded"])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
     return kept.mapInArrow(T.map_batches(run), StructType(kept.schema.fields + [StructField("decoded", StringType())]))
