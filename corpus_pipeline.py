@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, mixing, quality_rules, secrets, simhash
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import free_names, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,9 +26,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace passwords, keys and random strings in the texts by a mask."""
     model = secrets.train(secrets.random_strings(spark).union(secrets.ordinary_strings(docs)))
-    found = secrets.find_secrets(docs, model, spans="_spans")
-    text = secrets.mask_secrets(F.col("text"), F.col("_spans"))
-    return found.withColumn("text", text).withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    (spans,) = free_names(docs, "spans")
+    found = secrets.find_secrets(docs, model, spans=spans)
+    masked = found.withColumn("text", secrets.mask_secrets(F.col("text"), F.col(spans)))
+    n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import free_names
+
 # A table of so many rates is small (a few MB); with more sources Spark chooses the join.
 BROADCAST_SOURCES = 20_000
-_PREFIX = "mixing_"
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, source: str = "source", temperature: float = 2.0, size: float = 1.0) -> DataFrame:
@@ -68,7 +69,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = 17, sourc
     The same input and seed give the same rows. Every row goes to a partition and a place
     in it by a hash, so partitions are even whatever the sources are.
     """
-    source_at, table, number = (_PREFIX + x for x in ("source", "table", "copy"))
+    source_at, table, number, place = free_names(docs, "source_at", "table", "number", "place")
     rates = repetition_rates(docs, weights, source, temperature, size).select(F.col("source").alias(source_at), poisson_table(F.col("rate")).alias(table))
     if rates.select(source_at).limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
@@ -77,8 +78,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = 17, sourc
     drawn = F.size(F.filter(F.col(table), lambda p: p <= uniform(identity)))
     copies = F.when(F.col(table).isNull() | (drawn == 0), F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), drawn - 1))
     repeated = docs.join(rates, docs[source].eqNullSafe(F.col(source_at))).withColumn(number, F.explode(copies))
-    place = F.xxhash64(F.lit(seed + 1), identity, F.col(number))
-    mixed = repeated.drop(source_at, table).withColumn(_PREFIX + "place", place)
-    mixed = mixed.repartition(_PREFIX + "place").sortWithinPartitions(_PREFIX + "place").drop(_PREFIX + "place")
+    mixed = repeated.withColumn(place, F.xxhash64(F.lit(seed + 1), identity, F.col(number))).drop(source_at, table)
+    mixed = mixed.repartition(place).sortWithinPartitions(place)
     kept = [c for c in docs.columns if c != copy]
     return mixed.select(*kept, *([F.col(number).alias(copy)] if copy else []))

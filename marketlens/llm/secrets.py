@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import free_names
+
 # Kind, the pattern, which group of a match must have a minimum length, and that length.
 FORMS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -33,8 +35,12 @@ ORDINARY_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+"
 # Training strings of each label come from about so many documents and so many hashes.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_HASHES = 5_000
-# Mean log-likelihood ratio per character above which a string counts as random.
-RANDOM_FROM = 0.5
+# Mean log-likelihood ratio per character above which a string with letters and digits counts
+# as random.
+RANDOM_FROM = 3.0
+
+# Pairs seen so often weigh as much as the second character's own share.
+LEAN = 20
 
 # Key characters lie between these ASCII codes.
 _LOW, _WIDTH = 43, 80
@@ -80,20 +86,28 @@ def train(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each pair of adjacent characters, from labelled strings.
 
     ``samples`` has ``sample`` and ``is_random``. Each label gives one Markov model: how often
-    a character follows another one, with one added to every count. The pairs come back as a
-    flat table, in the order of their ASCII codes. Without samples all ratios are 0.
+    a character follows another one, where pairs that are rarely seen lean on how common the
+    second character is. The pairs come back as a flat table, in the order of their ASCII
+    codes. Without samples all ratios are 0.
     """
     places_ = F.sequence(F.lit(1), F.length("sample") - 1)
     codes = samples.where(F.length("sample") > 1).select("is_random", F.explode(F.transform(places_, lambda i: _pair(F.col("sample"), i))).alias("pair"))
-    counts = {True: [1.0] * _WIDTH**2, False: [1.0] * _WIDTH**2}
+    counts = {True: [0.0] * _WIDTH**2, False: [0.0] * _WIDTH**2}
     # At most two rows per pair of key characters.
     for label, pair, n in codes.where(F.col("pair").between(0, _WIDTH**2 - 1)).groupBy("is_random", "pair").count().collect():
         counts[label][pair] += n
+    random, ordinary = _log_chances(counts[True]), _log_chances(counts[False])
+    return [a - b for a, b in zip(random, ordinary)]
+
+
+def _log_chances(pairs: list[float]) -> list[float]:
+    """Logarithm of the chance of each second character, given the first one."""
+    total = sum(pairs) + _WIDTH
+    alone = [(sum(pairs[second::_WIDTH]) + 1) / total for second in range(_WIDTH)]
     out = []
     for first in range(0, _WIDTH**2, _WIDTH):
-        rows = [counts[label][first : first + _WIDTH] for label in (True, False)]
-        sums = [sum(row) for row in rows]
-        out += [math.log(a / sums[0]) - math.log(b / sums[1]) for a, b in zip(*rows)]
+        row = pairs[first : first + _WIDTH]
+        out += [math.log((n + LEAN * share) / (sum(row) + LEAN)) for n, share in zip(row, alone)]
     return out
 
 
@@ -113,7 +127,8 @@ def randomness(text: Column, model: list[float]) -> Column:
 def find_secrets(docs: DataFrame, model: list[float], text: str = "text", spans: str = "spans") -> DataFrame:
     """``docs`` with the column ``spans``: kind, start and end (in characters, end exclusive)
     of every secret, by start and then by kind as listed in KINDS. It replaces an input
-    column of that name. Random strings that touch a secret found by its form are part of it
+    column of that name. Runs of digits only or of letters only, such as dates, rulers and
+    paths, are never random strings. Random strings that touch a secret found by its form are part of it
     and not listed again. Null and empty texts have no spans.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -127,12 +142,13 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", spans:
         return lambda s: F.length(F.regexp_extract(s["found"], pattern, group)) >= length
 
     forms = [listed(pattern, rank, long_enough(pattern, group, length)) for rank, (_, pattern, group, length) in enumerate(FORMS)]
-    found = docs.withColumn("_forms", F.concat(*forms))
-    random = listed(KEY_RUN, len(FORMS), lambda s: randomness(s["found"], model) > RANDOM_FROM)
-    apart = F.filter(random, lambda s: ~F.exists("_forms", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+    (at,) = free_names(docs, "forms")
+    found = docs.withColumn(at, F.concat(*forms))
+    random = listed(KEY_RUN, len(FORMS), lambda s: s["found"].rlike("[A-Za-z]") & s["found"].rlike("[0-9]") & (randomness(s["found"], model) > RANDOM_FROM))
+    apart = F.filter(random, lambda s: ~F.exists(at, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
     kinds = F.array(*map(F.lit, KINDS))
-    named = F.transform(F.array_sort(F.concat("_forms", apart)), lambda s: F.struct(F.get(kinds, s["rank"]).alias("kind"), s["start"], s["end"]))
-    return found.withColumn(spans, named).drop("_forms")
+    named = F.transform(F.array_sort(F.concat(at, apart)), lambda s: F.struct(F.get(kinds, s["rank"]).alias("kind"), s["start"], s["end"]))
+    return found.withColumn(spans, named).drop(at)
 
 
 def mask_secrets(text: Column, spans: Column, mask: str = MASK) -> Column:

@@ -15,3 +15,11 @@ def stored(data: DataFrame, name: str) -> DataFrame:
     path = run_dir(data.sparkSession, name)
     data.write.parquet(path)
     return data.sparkSession.read.schema(data.schema).parquet(path)
+
+
+def free_names(data: DataFrame, *names: str) -> list[str]:
+    """Names for helper columns that no column of ``data`` has, whatever its case."""
+    taken, start = {c.lower() for c in data.columns}, "_"
+    while any((start + name).lower() in taken for name in names):
+        start += "_"
+    return [start + name for name in names]

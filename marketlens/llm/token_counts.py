@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that the vocabulary was made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_BLANK = re.compile(r"\s{5000,}")
+
 _made: dict[bytes, tuple[tiktoken.Encoding, np.ndarray]] = {}
 
 
@@ -44,10 +47,22 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return _made[ranks]
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of a text. The encoder's own splitting fails on very long runs of white space, so
+    those are cut out as the pattern would: all but the last character, if text follows."""
+    ids, done = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def count_sections(text: str, ranks: bytes) -> tuple[int, np.ndarray, np.ndarray]:
     """Tokens of the text, and for each line its characters and tokens."""
     encoding, sizes = _encoding(ranks)
-    token_bytes = sizes[np.array(encoding.encode_ordinary(text), np.int64)]
+    token_bytes = sizes[np.array(_encode(encoding, text), np.int64)]
     raw = np.frombuffer(text.encode(), np.uint8)
     line_starts = np.concatenate([[0], np.flatnonzero(raw == 10) + 1])
     if len(line_starts) > 1 and line_starts[-1] == len(raw):
