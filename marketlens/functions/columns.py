@@ -62,15 +62,33 @@ def parse_plain_number(text: str | Column) -> Column:
     return F.when(t.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), t.try_cast("double"))
 
 
-_OFFSET = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+# Date, then optionally hours and minutes, seconds, and hours and minutes of an offset.
+_INSTANT = r"^(\d{4}-\d{2}-\d{2})([T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?\s*([Zz]|([+-]\d{2}):?(\d{2})?)?)?$"
+
+# Milliseconds of the years 1 to 9999, the range of timestamps.
+_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def instant_of_millis(millis: str | Column) -> Column:
+    """Epoch milliseconds (any numeric type) as an instant; NULL beyond the years 1 to 9999."""
+    ms = col(millis)
+    return F.when(ms.between(*_MILLIS_RANGE), F.timestamp_millis(ms.cast("bigint")))
 
 
 def parse_instant(text: str | Column) -> Column:
     """ISO-8601 date-time text as a UTC instant. Text without an offset is read as UTC,
-    whatever the session time zone; unparseable text gives NULL."""
+    whatever the session time zone, and a date alone is its midnight. Unparseable text gives
+    NULL."""
     t = F.trim(col(text))
-    with_zone = F.when(t.rlike(_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?"), F.try_to_timestamp(with_zone))
+
+
+    def part(group: int, absent: str) -> Column:
+        found = F.regexp_extract(t, _INSTANT, group)
+        return F.when(found == "", F.lit(absent)).otherwise(found)
+
+    hours = part(7, "+00")
+    written = F.concat(part(1, ""), F.lit("T"), part(3, "00:00"), part(4, ":00"), hours, F.lit(":"), part(8, "00"))
+    return F.when(t.rlike(_INSTANT), F.try_to_timestamp(written))
 
 
 # Largest dimension table marked for broadcast without asking Spark's size estimate.
@@ -115,11 +133,15 @@ def global_position(df: DataFrame, order: Sequence[Column], *, out: str = "pos")
     into one task: rows are range-partitioned and sorted, each partition counts its rows,
     the (tiny) table of partition counts gives every partition its offset, and a row's
     position is its partition's offset plus its index inside the partition.
+
+    The sorted rows are written to the session's checkpoint folder first. Sorting twice could
+    cut the rows at different places, and counts and positions would not agree.
     """
     ranked = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # monotonically_increasing_id puts the partition id in the upper 31 bits and the
     # row's index inside the partition in the lower 33 bits.

@@ -128,6 +128,8 @@ def macro_panel_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = f"{root}/v={new_run_id()}"
     panel.write.mode("errorifexists").parquet(version)
     back = K.read_back(spark, version, panel.schema)
+    manifest = file_manifest(spark, version, source_type="macro", data_type="panel", key="series_name", schema=panel.schema)
+    K.append_manifest(manifest, f"{root}_manifest")
     return back.agg(
         F.count_distinct("series_name").alias("num_series"),
         F.sort_array(F.collect_set("series_name")).alias("series_names"),

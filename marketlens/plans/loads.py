@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import utc_date
@@ -64,7 +64,7 @@ def price_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | None =
     # scalar subquery, so the value never passes through the driver's local time zone.
     clock = charts.agg(F.max("fetch_datetime")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
     pts = S.chart_points(charts).filter(
-        (F.col("timestamp") <= clock) & (F.col("timestamp") >= clock - F.expr(f"INTERVAL {int(days)} DAYS"))
+        (F.col("timestamp") <= clock) & (F.col("timestamp") >= F.timestamp_micros(F.unix_micros(clock) - int(days) * 86_400_000_000))
     )
     path, schema = write_prices(spark, pts, out)
     appended = K.read_back(spark, path, schema)
@@ -90,10 +90,10 @@ CRYPTO_KINDS = ("markets", "market_chart", "coin")
 MACRO_KINDS = ("series_observations", "series", "category_children", "release_dates")
 
 
-def run_summary(spark: SparkSession, tables_dir: str, sample: int = 10) -> DataFrame:
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per load run (the payloads fetched on one UTC day): start, end, payloads
-    loaded for crypto and macro, errors and a few of their messages; a run with any
-    error fails."""
+    loaded for crypto and macro, errors and all their messages in order of arrival (a
+    service's quota bounds the calls of a day); a run with any error fails."""
     status = S.triage(read_table(spark, tables_dir, "landed_payloads")).withColumn("run_date", utc_date("fetch_datetime"))
     ok = F.col("status") == "ok"
     failed = F.col("status") == "failed"
@@ -105,17 +105,14 @@ def run_summary(spark: SparkSession, tables_dir: str, sample: int = 10) -> DataF
         F.count_if(F.col("status") == "empty").alias("empty"),
         F.count_if(failed).alias("errors"),
     )
-    w = Window.partitionBy("run_date").orderBy("fetch_datetime", "batch_id")
     msgs = (
         status.filter(failed)
-        .withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") <= sample)
         .groupBy("run_date")
         .agg(
             F.transform(
-                F.sort_array(F.collect_list(F.struct("_r", F.concat_ws(": ", "identifier", F.coalesce("message", F.lit("invalid JSON")))))),
-                lambda e: e.getField("col2"),
-            ).alias("error_sample")
+                F.sort_array(F.collect_list(F.struct("fetch_datetime", "batch_id", F.concat_ws(": ", "identifier", F.coalesce("message", F.lit("invalid JSON"))).alias("message")))),
+                lambda e: e.getField("message"),
+            ).alias("error_messages")
         )
     )
     return summary.join(msgs, "run_date", "left").withColumn(

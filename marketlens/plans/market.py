@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import catalog as C
 from marketlens.operators import listings as L
 from marketlens.operators import market as M
+from marketlens.plans.common import work_dir
 from marketlens.sources.tables import read_table
 
 
@@ -74,11 +75,13 @@ def listing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings with parsed dates in symbol and date order."""
+    work_dir(spark)  # positions are checkpointed there
     return L.listing_timeline(_listings(spark, tables_dir)).drop("notes")
 
 
 def recent_listings(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The newest listings by parsed date."""
+    work_dir(spark)
     return L.recent_listings(L.listing_timeline(_listings(spark, tables_dir)), n)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
-from marketlens.functions.columns import broadcast_if_small, parse_instant, parse_plain_number, parse_ymd
+from marketlens.functions.columns import broadcast_if_small, instant_of_millis, parse_instant, parse_plain_number, parse_ymd
 from marketlens.operators import quality as Q
 from marketlens.plans.common import run_dir
 from marketlens.sources import payloads as S
@@ -75,15 +75,18 @@ def json_range_result(r: str | Column, path: str, low: float, high: float, sever
 def instant_of(r: str | Column, path: str) -> Column:
     """A JSON number as epoch milliseconds, JSON text as an ISO-8601 instant (UTC when no
     offset), anything else NULL."""
-    as_ms = F.timestamp_millis(J.as_double(r, path).cast("bigint"))
+    as_ms = instant_of_millis(J.as_double(r, path))
     return F.when(J.is_number(r, path), as_ms).otherwise(parse_instant(J.as_string(r, path)))
 
 
 def timestamp_result(r: str | Column, path: str, as_of: datetime = DEFAULT_AS_OF) -> Column:
     ts = instant_of(r, path)
+    # A number beyond all timestamps is still a number, and after or before the bounds.
+    beyond = J.is_number(r, path) & ts.isNull()
     lo, hi = F.lit(EARLIEST_TIMESTAMP).cast("timestamp"), F.lit(as_of).cast("timestamp")
     return (
-        F.when(ts.isNull(), Q.result(F.lit(False), "error"))
+        F.when(beyond, Q.result(F.lit(False), "warning"))
+        .when(ts.isNull(), Q.result(F.lit(False), "error"))
         .when((ts > hi) | (ts < lo), Q.result(F.lit(False), "warning"))
         .otherwise(Q.result(F.lit(True), "error"))
     )

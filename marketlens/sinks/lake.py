@@ -128,7 +128,7 @@ def manifest_rows(
 
 
 def append_manifest(rows: DataFrame, manifest_path: str) -> None:
-    rows.coalesce(1).write.mode("append").parquet(manifest_path)
+    rows.write.mode("append").parquet(manifest_path)
 
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:

@@ -3,10 +3,12 @@ of CSV folders with mixed headers, keyed scans and storage statistics."""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.columns import keep_last
 
@@ -105,21 +107,32 @@ def static_table_scan(
 def csv_folder_scan(spark: SparkSession, folder: str, pattern: str = "*.csv", schema: str | None = None) -> DataFrame:
     """Every CSV file under ``folder`` matching ``pattern``, stacked by column name.
 
-    CSV binds columns by position, so files are first grouped by header line and each
-    layout is read on its own before the union by name; the number of layouts, not of
-    files, sets the number of scans. The source path of each row is kept.
+    CSV binds columns by position, so every value is read by position first and then named by
+    its own file's header line. Only the distinct header lines pass through the driver. With
+    a ``schema``, its columns are bound by name and cast; a value that doesn't fit, or a
+    column that a file lacks, is NULL. The source path of each row is kept.
     """
-    layouts = file_headers(spark, folder, pattern).groupBy("header").agg(F.collect_list("path").alias("paths"))
-    frames = []
-    # One entry per distinct header layout of the folder: a handful of rows.
-    for row in layouts.collect():
-        reader = spark.read.option("header", True)
-        if schema:
-            reader = reader.schema(schema)
-        frames.append(reader.csv(row["paths"]).withColumn("source_file", F.col("_metadata.file_path")))
-    if not frames:
+    headers = file_headers(spark, folder, pattern)
+    layouts = {row[0]: next(csv.reader([row[0]]), []) for row in headers.select("header").distinct().collect()}
+    if not layouts:
         raise FileNotFoundError(f"no file matching {pattern} under {folder}")
-    return union_by_name(frames)
+    width = max(len(names) for names in layouts.values())
+    reader = spark.read.option("header", True).option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    rows = reader.schema(", ".join(f"_c{i} string" for i in range(width))).csv(folder).withColumn("source_file", F.col("_metadata.file_path"))
+    if len(layouts) > 1:
+        rows = rows.join(headers.withColumnRenamed("path", "source_file"), "source_file")
+    else:
+        rows = rows.withColumn("header", F.lit(next(iter(layouts))))
+
+    def named(name: str) -> Column:
+        held = [F.when(F.col("header") == header, F.col(f"_c{names.index(name)}")) for header, names in sorted(layouts.items()) if name in names]
+        return F.coalesce(*held) if held else F.lit(None).cast("string")
+
+    if schema:
+        columns = [named(f.name).try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema).fields]
+    else:
+        columns = [named(name).alias(name) for name in dict.fromkeys(n for _, names in sorted(layouts.items()) for n in names)]
+    return rows.select(*columns, "source_file")
 
 
 def keyed_scan(
@@ -133,7 +146,9 @@ def keyed_scan(
     pattern: str | None = None,
 ) -> DataFrame:
     """All files under ``folder`` with a ``key`` column taken from each file's path by
-    ``key_pattern`` (group 1), plus the file's modification time for keep-last."""
+    ``key_pattern`` (group 1), plus the file's modification time for keep-last. Paths are
+    URL-encoded, and Spark encodes some characters of a partition folder's name once more;
+    the key is the name as it was written."""
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
     if fmt == "csv":
         reader = reader.option("header", True)
@@ -142,7 +157,10 @@ def keyed_scan(
     if schema:
         reader = reader.schema(schema)
     df = reader.load(folder)
-    return df.withColumn(key, F.regexp_extract(F.col("_metadata.file_path"), key_pattern, 1)).withColumn(
+    name = F.regexp_extract(F.col("_metadata.file_path"), key_pattern, 1)
+    for _ in range(2):
+        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    return df.withColumn(key, name).withColumn(
         "file_modified", F.col("_metadata.file_modification_time")
     )
 

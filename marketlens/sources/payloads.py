@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
-from marketlens.functions.columns import parse_instant, parse_plain_number, parse_ymd
+from marketlens.functions.columns import instant_of_millis, parse_instant, parse_plain_number, parse_ymd
 
 SNAPSHOT_SOURCE = "coingecko_api"
 
@@ -155,7 +155,7 @@ def chart_points(charts: DataFrame) -> DataFrame:
         i.cast("int").alias("seq"),
         "coin_id",
         "vs_currency",
-        F.timestamp_millis(J.as_long("p", "$[0]")).alias("timestamp"),
+        instant_of_millis(J.as_double("p", "$[0]")).alias("timestamp"),
         J.as_double("p", "$[1]").alias("price"),
         J.as_double(F.get("caps", i), "$[1]").alias("market_cap"),
         J.as_double(F.get("vols", i), "$[1]").alias("total_volume"),
