@@ -1,79 +1,164 @@
 """Score documents by a word model with stupid backoff (Brants et al., 2007).
 
-The model is two tables, counted over all documents: how often each word occurs, and how
-often each pair of adjacent words. A word after another one scores the share of that pair
-among the pairs that start alike. If the pair was seen too rarely to say anything, the word
-scores its share of all words, times a penalty. As a document's own pairs are counted too,
-seeing a pair once says nothing, so pairs count from two occurrences on.
-
-Scoring is a join: each document's distinct pairs, hashed, against the table of pairs, then
-the rest against the table of words, summed per document. Both tables are summed up before
-they are shuffled, so a pair that is in every document costs one row per task.
+The model is a table of n-grams and how often each occurs in all documents: words, pairs of
+adjacent words, and the starts of texts. A word after another one scores the share of that
+pair among all that follow the first word. If the pair was seen too rarely to say anything,
+the word scores its share of all words, times a penalty. As a document's own pairs are
+counted too, seeing a pair once says nothing, so pairs count from two occurrences on.
+
+Documents are handled in blocks of neighbours. Each block adds up its own n-grams and sends
+each distinct one once to the part of the table that its hash belongs to. So an n-gram that
+is in every document costs one entry per block, not one per document. There the entries of
+all blocks are added up, and each block gets back the counts of its own n-grams. Those that
+occur once in all documents are left out of the answer, which most of them do. The answers
+are joined to the block's documents, whose words are then scored and summed up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import text_arrays as T
-from marketlens.llm.storage import stored
 
 BACKOFF = 0.4
 MIN_PAIRS = 2
 
+# Documents in a block, and distinct n-grams that a task holds before it sends them on.
+BLOCK_ROWS = 4096
+MAX_HELD = 4_000_000
+
+# Stand for the start of a text, and for any word.
+START, ANY_WORD = np.uint64(0), np.uint64(1)
+
+
+def file_blocks(rows: int = BLOCK_ROWS) -> Column:
+    """Blocks of neighbouring rows of a table that is read from Parquet files."""
+    return F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows))
+
 
-def word_pairs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``pair``, ``before``, ``word`` (hashes) and ``n`` for each distinct pair of adjacent
-    words of each row, in lower case (A-Z). The first word of a text comes after hash 0."""
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for lo, _, texts in T.slices(T.as_texts(batch.column(1))):
-            spans = T.words(texts)
-            word = T.Hasher(T.LOWER[texts.data])(spans.start, spans.end)
-            first = np.concatenate([[True], spans.text[1:] != spans.text[:-1]])[: len(word)]
-            before = np.where(first, np.uint64(0), np.roll(word, 1))
-            pair = T.mixed(before * np.uint64(3) + word)
-            order = np.lexsort((pair, spans.text))
-            new = np.concatenate([[True], (np.diff(pair[order]) != 0) | (np.diff(spans.text[order]) != 0)])[: len(word)]
-            at = order[new]
-            counts = np.diff(np.append(np.flatnonzero(new), len(word)))
-            found.append((lo + spans.text[at], pair[at].view(np.int64), before[at].view(np.int64), word[at].view(np.int64), counts))
-        row, *columns = map(np.concatenate, zip(*found))
-        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *map(pa.array, columns)], [key, "pair", "before", "word", "n"])
+def score_documents(docs: DataFrame, block: Column | str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``n_words``, ``n_backoff`` (words scored without their predecessor) and ``score`` of
+    every row: the mean logarithm per word, higher for more predictable texts. Words are
+    compared in lower case (A-Z).
 
+    ``block`` names the block of each row and must depend on the row alone. Scores don't depend
+    on it, but neighbours should share one, and the texts of a block must fit in a task.
+    Null and empty texts have no words and a null score. Rows with the same or no key are
+    scored one by one.
+    """
+    block = F.col(block) if isinstance(block, str) else block
+    keyed = docs.select(F.coalesce(block.cast("long"), F.lit(0)).alias("block"), F.col(key).alias("key"), F.col(text).alias("text"))
+    # Enough parts for the shuffle to spread them evenly.
+    part_bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
+    counts = "block long, part long, ngrams array<long>, counts array<long>"
+    sent = keyed.select("block", "text").mapInArrow(_count_blocks(part_bits), counts)
+    answers = sent.groupBy("part").applyInArrow(_add_up, counts)
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(T.map_batches(run), f"`{key}` {kind}, pair long, before long, word long, n long")
+    scored = keyed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score_block, f"key {kind}, n_words long, n_backoff long, score double")
+    return scored.withColumnRenamed("key", key)
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The two tables of the model, over all documents: ``word`` and ``pair``, each with
-    ``logp``, the logarithm of what it scores."""
-    pairs = word_pairs(docs, key, text)
-    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = words.agg(F.sum("n")).first()[0] or 1
-    seen = pairs.groupBy("pair").agg(F.sum("n").alias("n"), F.min("before").alias("before")).where(F.col("n") >= MIN_PAIRS)
-    # The hash 0 stands for the start of a text: as many as there are first words.
-    starts = seen.where("before = 0").agg(F.sum("n").alias("n")).select(F.lit(0).cast("long").alias("word"), "n")
-    before = words.union(starts).select(F.col("word").alias("before"), F.col("n").alias("n_before"))
-    scored = seen.join(before, "before").select("pair", F.ln(F.col("n") / F.col("n_before")).alias("logp"))
-    return words.select("word", F.ln(F.col("n") * BACKOFF / total).alias("logp")), stored(scored, "pair-scores")
+def _ngrams(texts: T.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the text it is in, and the hashes of the word before, of itself, and of both."""
+    spans = T.words(texts)
+    word = T.Hasher(T.LOWER[texts.data])(spans.start, spans.end)
+    first = np.diff(spans.text, prepend=-1) != 0
+    before = np.where(first, START, np.roll(word, 1))
+    return spans.text, before, word, T.mixed(before * np.uint64(3) + word)
 
 
-def score_documents(docs: DataFrame, words: DataFrame, pairs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_words``, ``n_backoff`` (words scored without their predecessor) and ``score``:
-    the mean logarithm per word, higher for more predictable texts.
+def _sum_by(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in ascending order, and the sum of the counts of each."""
+    order = np.argsort(ngrams)
+    ngrams = ngrams[order]
+    first = np.flatnonzero(np.concatenate([[True], ngrams[1:] != ngrams[:-1]])[: len(ngrams)])
+    return ngrams[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
-    Documents without a word have no words and a null score. Rows that share a key count as
-    one document; a null key is a key like any other.
-    """
-    own = word_pairs(docs, key, text).select(key, "pair", "word", "n").join(pairs, "pair", "left")
-    sums = [F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("logp")).alias("total")]
-    known = own.where("logp is not null").groupBy(key).agg(*sums).withColumn("n_backoff", F.lit(0).cast("long"))
-    rest = own.where("logp is null").drop("logp").join(words, "word").groupBy(key).agg(*sums).withColumn("n_backoff", F.col("n_words"))
-    silent = docs.select(key).withColumns({"n_words": F.lit(0).cast("long"), "total": F.lit(0.0), "n_backoff": F.lit(0).cast("long")})
-    both = known.union(rest).union(silent).groupBy(key).agg(*(F.sum(c).alias(c) for c in ("n_words", "n_backoff", "total")))
-    return both.select(key, "n_words", "n_backoff", F.try_divide("total", "n_words").alias("score"))
+
+def _count_blocks(part_bits: int):
+    """Add up the n-grams of each run of rows of one block; the highest bits of an n-gram's hash
+    tell its part of the table."""
+
+    def rows(block: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ngrams, counts = _sum_by(*map(np.concatenate, zip(*held)))
+        part = (ngrams >> np.uint64(64 - part_bits)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        columns = [np.full(len(cuts), block), part[cuts], _lists(ngrams.view(np.int64), cuts), _lists(counts, cuts)]
+        return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["block", "part", "ngrams", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        for batch in batches:
+            blocks = batch.column(0).to_numpy()
+            cuts = np.flatnonzero(np.diff(blocks)) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, len(blocks)]):
+                if lo == hi:
+                    continue
+                if held and blocks[lo] != current:
+                    yield rows(current, held)
+                    held = []
+                current = blocks[lo]
+                for _, _, texts in T.slices(T.as_texts(batch.column(1).slice(lo, hi - lo))):
+                    _, before, word, pair = _ngrams(texts)
+                    if not len(word):
+                        continue
+                    seen = np.concatenate([word, pair, before[before == START], np.full(len(word), ANY_WORD)])
+                    held.append(_sum_by(seen, np.ones(len(seen), np.int64)))
+                    if sum(len(n) for n, _ in held) > MAX_HELD:
+                        yield rows(current, held)
+                        held = []
+        if held:
+            yield rows(current, held)
+
+    return run
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).combine_chunks().flatten().to_numpy()
+
+
+def _add_up(sent: pa.Table) -> pa.Table:
+    """Counts over all blocks of the n-grams that each block sent, if above one."""
+    ngrams = _flat(sent, "ngrams")
+    distinct, sums = _sum_by(ngrams.view(np.uint64), _flat(sent, "counts"))
+    total = sums[np.searchsorted(distinct, ngrams.view(np.uint64))]
+    known = total > 1
+    ends = np.cumsum(sent.column("ngrams").combine_chunks().value_lengths().to_numpy())
+    starts = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], ends[:-1]])]
+    return pa.table([sent.column("block"), sent.column("part"), _lists(ngrams[known], starts), _lists(total[known], starts)], ["block", "part", "ngrams", "counts"])
+
+
+def _score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Score the documents of a block by the counts that it was sent."""
+    ngrams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    if answers.num_rows:
+        ngrams, counts = _flat(answers, "ngrams").view(np.uint64), _flat(answers, "counts")
+        order = np.argsort(ngrams)
+        ngrams, counts = ngrams[order], counts[order]
+
+    def count(wanted: np.ndarray) -> np.ndarray:
+        if not len(ngrams):
+            return np.ones(len(wanted), np.int64)
+        at = np.minimum(np.searchsorted(ngrams, wanted), len(ngrams) - 1)
+        return np.where(ngrams[at] == wanted, counts[at], 1)
+
+    n_all = count(np.array([ANY_WORD]))[0]
+    found = [np.zeros((3, 0))]
+    for _, _, texts in T.slices(T.as_texts(docs.column("text"))):
+        text, before, word, pair = _ngrams(texts)
+        n_pair = count(pair)
+        alone = n_pair < MIN_PAIRS
+        share = np.where(alone, BACKOFF * count(word) / n_all, n_pair / count(before))
+        found.append(np.stack([np.bincount(text, weights, len(texts)) for weights in (None, alone, np.log(share))]))
+    n_words, n_backoff, total = np.concatenate(found, axis=1)
+    score = pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)
+    return pa.table([docs.column("key"), pa.array(n_words.astype(np.int64)), pa.array(n_backoff.astype(np.int64)), score], ["key", "n_words", "n_backoff", "score"])

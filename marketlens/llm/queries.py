@@ -82,8 +82,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predictability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable every document is to a word model of all documents."""
-    docs = _table(spark, tables_dir, "documents")
-    return backoff_lm.score_documents(docs, *backoff_lm.train(docs))
+    return backoff_lm.score_documents(_table(spark, tables_dir, "documents"), backoff_lm.file_blocks())
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
