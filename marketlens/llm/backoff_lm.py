@@ -9,14 +9,14 @@ counted too, seeing a pair once says nothing, so pairs count from two occurrence
 Documents are handled in blocks of neighbours. Each block adds up its own n-grams and sends
 each distinct one once to the part of the table that its hash belongs to. So an n-gram that
 is in every document costs one entry per block, not one per document. There the entries of
-all blocks are added up, and each block gets back the counts of its own n-grams. Those that
-occur once in all documents are left out of the answer, which most of them do. The answers
-are joined to the block's documents, whose words are then scored and summed up.
+all blocks are added up, and each block gets back the sums for its own n-grams. The answers
+are joined to the block's documents, whose words are then scored and summed up. Answers come
+in the order of the n-grams' hashes, which the block knows, so they hold nothing but counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,10 @@ MAX_HELD = 4_000_000
 # Stand for the start of a text, and for any word.
 START, ANY_WORD = np.uint64(0), np.uint64(1)
 
+# Most counts are small: they travel as single bytes, and those from this one on separately.
+LARGE = 127
+COUNTS = "small array<tinyint>, large array<long>"
+
 
 def file_blocks(rows: int = BLOCK_ROWS) -> Column:
     """Blocks of neighbouring rows of a table that is read from Parquet files."""
@@ -55,9 +59,8 @@ def score_documents(docs: DataFrame, block: Column | str, key: str = "doc_id", t
     keyed = docs.select(F.coalesce(block.cast("long"), F.lit(0)).alias("block"), F.col(key).alias("key"), F.col(text).alias("text"))
     # Enough parts for the shuffle to spread them evenly.
     part_bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
-    counts = "block long, part long, ngrams array<long>, counts array<long>"
-    sent = keyed.select("block", "text").mapInArrow(_count_blocks(part_bits), counts)
-    answers = sent.groupBy("part").applyInArrow(_add_up, counts)
+    sent = keyed.select("block", "text").mapInArrow(_count_blocks(part_bits), f"block long, part long, ngrams array<long>, {COUNTS}")
+    answers = sent.groupBy("part").applyInArrow(_add_up, f"block long, part long, {COUNTS}")
     kind = docs.schema[key].dataType.simpleString()
     scored = keyed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score_block, f"key {kind}, n_words long, n_backoff long, score double")
     return scored.withColumnRenamed("key", key)
@@ -72,92 +75,102 @@ def _ngrams(texts: T.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return spans.text, before, word, T.mixed(before * np.uint64(3) + word)
 
 
-def _sum_by(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams in ascending order, and the sum of the counts of each."""
+def _block_ngrams(texts: T.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some texts, and how often each occurs."""
+    _, before, word, pair = _ngrams(texts)
+    seen = np.concatenate([word, pair, before[before == START], np.full(len(word), ANY_WORD)])
+    return _sum_by([(seen, np.ones(len(seen), np.int64))])
+
+
+def _sum_by(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct n-grams in ascending order, and the sum of the counts of each."""
+    ngrams, counts = map(np.concatenate, zip(*counted))
     order = np.argsort(ngrams)
     ngrams = ngrams[order]
     first = np.flatnonzero(np.concatenate([[True], ngrams[1:] != ngrams[:-1]])[: len(ngrams)])
     return ngrams[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def _count_blocks(part_bits: int):
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).combine_chunks().flatten().to_numpy()
+
+
+def _packed(counts: np.ndarray, starts: np.ndarray) -> list[pa.ListArray]:
+    """Counts as lists that begin at ``starts``, in two columns."""
+    large = counts >= LARGE
+    large_starts = np.concatenate([[0], np.cumsum(large)])[starts]
+    return [_lists(np.minimum(counts, LARGE).astype(np.int8), starts), _lists(counts[large], large_starts)]
+
+
+def _unpacked(table: pa.Table) -> np.ndarray:
+    counts = _flat(table, "small").astype(np.int64)
+    counts[counts == LARGE] = _flat(table, "large")
+    return counts
+
+
+def _count_blocks(part_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Add up the n-grams of each run of rows of one block; the highest bits of an n-gram's hash
     tell its part of the table."""
 
     def rows(block: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        ngrams, counts = _sum_by(*map(np.concatenate, zip(*held)))
+        ngrams, counts = _sum_by(held)
         part = (ngrams >> np.uint64(64 - part_bits)).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        columns = [np.full(len(cuts), block), part[cuts], _lists(ngrams.view(np.int64), cuts), _lists(counts, cuts)]
-        return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["block", "part", "ngrams", "counts"])
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        columns = [pa.array(np.full(len(starts), block)), pa.array(part[starts]), _lists(ngrams.view(np.int64), starts), *_packed(counts, starts)]
+        return pa.RecordBatch.from_arrays(columns, ["block", "part", "ngrams", "small", "large"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
         for batch in batches:
             blocks = batch.column(0).to_numpy()
-            cuts = np.flatnonzero(np.diff(blocks)) + 1
-            for lo, hi in zip([0, *cuts], [*cuts, len(blocks)]):
-                if lo == hi:
-                    continue
-                if held and blocks[lo] != current:
+            starts = np.flatnonzero(np.diff(blocks, prepend=blocks[:1] - 1))
+            for lo, hi in zip(starts, [*starts[1:], len(blocks)]):
+                if held and (blocks[lo] != current or sum(len(n) for n, _ in held) > MAX_HELD):
                     yield rows(current, held)
                     held = []
                 current = blocks[lo]
-                for _, _, texts in T.slices(T.as_texts(batch.column(1).slice(lo, hi - lo))):
-                    _, before, word, pair = _ngrams(texts)
-                    if not len(word):
-                        continue
-                    seen = np.concatenate([word, pair, before[before == START], np.full(len(word), ANY_WORD)])
-                    held.append(_sum_by(seen, np.ones(len(seen), np.int64)))
-                    if sum(len(n) for n, _ in held) > MAX_HELD:
-                        yield rows(current, held)
-                        held = []
+                held += [_block_ngrams(texts) for _, _, texts in T.slices(T.as_texts(batch.column(1).slice(lo, hi - lo)))]
         if held:
             yield rows(current, held)
 
     return run
 
 
-def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
-
-
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return table.column(name).combine_chunks().flatten().to_numpy()
-
-
 def _add_up(sent: pa.Table) -> pa.Table:
-    """Counts over all blocks of the n-grams that each block sent, if above one."""
-    ngrams = _flat(sent, "ngrams")
-    distinct, sums = _sum_by(ngrams.view(np.uint64), _flat(sent, "counts"))
-    total = sums[np.searchsorted(distinct, ngrams.view(np.uint64))]
-    known = total > 1
-    ends = np.cumsum(sent.column("ngrams").combine_chunks().value_lengths().to_numpy())
-    starts = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], ends[:-1]])]
-    return pa.table([sent.column("block"), sent.column("part"), _lists(ngrams[known], starts), _lists(total[known], starts)], ["block", "part", "ngrams", "counts"])
+    """For each block that sent n-grams to this part of the table: their counts over all blocks,
+    in the order of the n-grams."""
+    ngrams = _flat(sent, "ngrams").view(np.uint64)
+    distinct, sums = _sum_by([(ngrams, _unpacked(sent))])
+    block = np.repeat(sent.column("block").to_numpy(), sent.column("ngrams").combine_chunks().value_lengths().to_numpy())
+    # A block may have sent an n-gram more than once, from several tasks.
+    order = np.lexsort((ngrams, block))
+    ngrams, block = ngrams[order], block[order]
+    new_block = np.concatenate([[True], block[1:] != block[:-1]])
+    new = new_block | np.concatenate([[True], ngrams[1:] != ngrams[:-1]])
+    starts = np.flatnonzero(new_block[new])
+    part = np.full(len(starts), sent.column("part")[0].as_py())
+    return pa.table([pa.array(block[new][starts]), pa.array(part), *_packed(sums[np.searchsorted(distinct, ngrams[new])], starts)], ["block", "part", "small", "large"])
 
 
 def _score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Score the documents of a block by the counts that it was sent."""
-    ngrams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    if answers.num_rows:
-        ngrams, counts = _flat(answers, "ngrams").view(np.uint64), _flat(answers, "counts")
-        order = np.argsort(ngrams)
-        ngrams, counts = ngrams[order], counts[order]
-
-    def count(wanted: np.ndarray) -> np.ndarray:
-        if not len(ngrams):
-            return np.ones(len(wanted), np.int64)
-        at = np.minimum(np.searchsorted(ngrams, wanted), len(ngrams) - 1)
-        return np.where(ngrams[at] == wanted, counts[at], 1)
-
-    n_all = count(np.array([ANY_WORD]))[0]
+    slices = [texts for _, _, texts in T.slices(T.as_texts(docs.column("text")))]
     found = [np.zeros((3, 0))]
-    for _, _, texts in T.slices(T.as_texts(docs.column("text"))):
+    if slices:
+        ngrams, _ = _sum_by([_block_ngrams(texts) for texts in slices])
+        counts = _unpacked(answers.sort_by("part")) if len(ngrams) else np.zeros(0, np.int64)
+        if len(ngrams) != len(counts):
+            raise ValueError("the block of a row must depend on the row alone")
+    for texts in slices:
         text, before, word, pair = _ngrams(texts)
-        n_pair = count(pair)
+        n_before, n_word, n_pair = (counts[np.searchsorted(ngrams, wanted)] for wanted in (before, word, pair))
         alone = n_pair < MIN_PAIRS
-        share = np.where(alone, BACKOFF * count(word) / n_all, n_pair / count(before))
+        n_all = counts[np.searchsorted(ngrams, ANY_WORD)] if len(word) else 1
+        share = np.where(alone, BACKOFF * n_word / n_all, n_pair / n_before)
         found.append(np.stack([np.bincount(text, weights, len(texts)) for weights in (None, alone, np.log(share))]))
     n_words, n_backoff, total = np.concatenate(found, axis=1)
     score = pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)
