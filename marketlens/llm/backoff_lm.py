@@ -158,20 +158,18 @@ def _add_up(sent: pa.Table) -> pa.Table:
 
 def _score_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Score the documents of a block by the counts that it was sent."""
-    slices = [texts for _, _, texts in T.slices(T.as_texts(docs.column("text")))]
-    found = [np.zeros((3, 0))]
-    if slices:
-        ngrams, _ = _sum_by([_block_ngrams(texts) for texts in slices])
-        counts = _unpacked(answers.sort_by("part")) if len(ngrams) else np.zeros(0, np.int64)
-        if len(ngrams) != len(counts):
-            raise ValueError("the block of a row must depend on the row alone")
-    for texts in slices:
-        text, before, word, pair = _ngrams(texts)
-        n_before, n_word, n_pair = (counts[np.searchsorted(ngrams, wanted)] for wanted in (before, word, pair))
-        alone = n_pair < MIN_PAIRS
-        n_all = counts[np.searchsorted(ngrams, ANY_WORD)] if len(word) else 1
-        share = np.where(alone, BACKOFF * n_word / n_all, n_pair / n_before)
-        found.append(np.stack([np.bincount(text, weights, len(texts)) for weights in (None, alone, np.log(share))]))
-    n_words, n_backoff, total = np.concatenate(found, axis=1)
+    slices = [(lo, *_ngrams(texts)) for lo, _, texts in T.slices(T.as_texts(docs.column("text")))]
+    none = np.zeros(0, np.uint64)
+    text = np.concatenate([np.zeros(0, np.int64), *(lo + text for lo, text, *_ in slices)])
+    before, word, pair = (np.concatenate([none, *(found[i] for found in slices)]) for i in (2, 3, 4))
+    n = len(word)
+    ngrams, at = np.unique(np.concatenate([word, pair, [START, ANY_WORD] if n else none]), return_inverse=True)
+    counts = _unpacked(answers.sort_by("part")) if n else np.zeros(0, np.int64)
+    if len(ngrams) != len(counts):
+        raise ValueError("the block of a row must depend on the row alone")
+    n_word, n_pair, (n_start, n_all) = counts[at[:n]], counts[at[n : 2 * n]], counts[at[2 * n :]] if n else (1, 1)
+    alone = n_pair < MIN_PAIRS
+    share = np.where(alone, BACKOFF * n_word / n_all, n_pair / np.where(before == START, n_start, np.roll(n_word, 1)))
+    n_words, n_backoff, total = (np.bincount(text, weights, docs.num_rows) for weights in (None, alone, np.log(share)))
     score = pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)
     return pa.table([docs.column("key"), pa.array(n_words.astype(np.int64)), pa.array(n_backoff.astype(np.int64)), score], ["key", "n_words", "n_backoff", "score"])
