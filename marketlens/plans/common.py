@@ -27,7 +27,7 @@ def work_dir(spark: SparkSession) -> str:
     if not current:
         current = _LOCAL_DIRS.get(sc.applicationId)
     if not current:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder on storage shared by all executors")
         current = tempfile.mkdtemp(prefix="marketlens-")
         _LOCAL_DIRS[sc.applicationId] = current
