@@ -28,9 +28,11 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_observations(spark, tables_dir).select("series_id", "date", "value")
 
 
-def growth_rate(spark: SparkSession, tables_dir: str, periods: int = 12) -> DataFrame:
-    """Percent change over ``periods`` observations of every series."""
-    return T.growth_rate(_kept(spark, tables_dir), SERIES, "date", "value", periods=periods)
+def growth_rate(spark: SparkSession, tables_dir: str, periods: int = 12, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Percent change over ``periods`` observations of every series. With inclusive date bounds,
+    only observations within them are compared, so the first ``periods`` have no change."""
+    rows = T.date_range(_kept(spark, tables_dir), "date", start=start, end=end)
+    return T.growth_rate(rows, SERIES, "date", "value", periods=periods)
 
 
 def macro_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +64,10 @@ def frequency_resample(spark: SparkSession, tables_dir: str, frequency: str = "m
     )
 
 
-def series_as_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each series as one map from date text to value, latest arrival winning."""
-    return T.as_map(_kept(spark, tables_dir), SERIES, "date", "value")
+def series_as_map(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Each series as one map from date text to value, latest arrival winning, within
+    inclusive date bounds if given."""
+    return T.as_map(T.date_range(_kept(spark, tables_dir), "date", start=start, end=end), SERIES, "date", "value")
 
 
 def observation_range(
