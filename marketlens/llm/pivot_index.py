@@ -1,7 +1,8 @@
 """Near-duplicate embeddings through a pivot-permutation index (Amato and Savino, 2008).
 
-A bounded sample of the vectors serves as reference points, the pivots. Each vector is
-described by its nearest pivots and stands in the inverted list of each of them. Vectors that
+A bounded sample of the vectors serves as reference points, the pivots. No two of them are
+close, so that a large group of near copies has one pivot and not many, whose order would be
+chance for its members. Each vector is described by its nearest pivots and stands in the inverted list of each of them. Vectors that
 are close to each other have nearly the same nearest pivots, so only those that share enough
 pivots are compared, by their exact cosine.
 
@@ -27,14 +28,30 @@ from marketlens.llm.storage import stored
 MIN_COSINE = 0.93
 NEAREST_PIVOTS = 8
 SHARED_PIVOTS = 2
+# Cosine below which two vectors can both be pivots.
+PIVOTS_APART = 0.8
+# Vectors that are looked at for each pivot wanted.
+CANDIDATES = 4
 # Vectors of one inverted list that a task compares with those of another such block.
 BLOCK = 1000
 
 
 def choose_pivots(vectors: DataFrame, count: int, key: str = "first", embedding: str = "embedding") -> np.ndarray:
-    """``count`` of the vectors, at unit length: those with the smallest hashes of their keys."""
-    rows = vectors.select(embedding, F.xxhash64(key).alias("_order"), key).orderBy("_order", key).limit(count).select(embedding).collect()
-    return _unit(np.array([row[0] for row in rows], float)) if rows else np.zeros((0, 0))
+    """Up to ``count`` of the vectors, at unit length: those with the smallest hashes of their
+    keys, without any that is close to one before it."""
+    rows = vectors.select(embedding, F.xxhash64(key).alias("_order"), key).orderBy("_order", key).limit(CANDIDATES * count).select(embedding).collect()
+    return _apart(_unit(np.array([row[0] for row in rows], float)), count) if rows else np.zeros((0, 0))
+
+
+def _apart(units: np.ndarray, count: int) -> np.ndarray:
+    chosen, n = np.empty((min(count, len(units)), units.shape[1])), 0
+    for unit in units:
+        if n == len(chosen):
+            break
+        if (chosen[:n] @ unit < PIVOTS_APART).all():
+            chosen[n] = unit
+            n += 1
+    return chosen[:n]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -73,14 +90,19 @@ def _compare(min_cosine: float, needed: int):
         one_block = rows["low"].iloc[0] == rows["high"].iloc[0]
         a = np.arange(len(rows)) if one_block else np.flatnonzero(is_low)
         b = a if one_block else np.flatnonzero(~is_low)
-        i, j = np.nonzero(units[a] @ units[b].T >= min_cosine)
+        close = units[a] @ units[b].T >= min_cosine
+        if one_block:
+            close = np.triu(close, 1)
+        some_a, some_b = close.any(1), close.any(0)
+        close, a, b = close[some_a][:, some_b], a[some_a], b[some_b]
+        # Shared pivots count 1 above this one, and below it more than all above it together.
+        pivots, place = np.unique(near[np.concatenate([a, b])], return_inverse=True)
+        has = np.zeros((len(a) + len(b), len(pivots)), np.float32)
+        np.put_along_axis(has, place.reshape(len(has), near.shape[1]), 1, 1)
+        below = near.shape[1] + 1
+        shared = has[: len(a)] * np.where(pivots < pivot, below, pivots > pivot).astype(np.float32) @ has[len(a) :].T
+        i, j = np.nonzero(close & (shared >= needed - 1) & (shared < below))
         i, j = a[i], b[j]
-        keep = i < j if one_block else i != j
-        i, j = i[keep], j[keep]
-        same = near[i][:, :, None] == near[j][:, None, :]
-        lowest = np.where(same.any(2), near[i], np.iinfo(np.int32).max).min(1, initial=np.iinfo(np.int32).max)
-        keep = (same.sum((1, 2)) >= needed) & (lowest == pivot)
-        i, j = i[keep], j[keep]
 
         weight, first = rows["n"].to_numpy(), rows["first"].to_numpy()
         links = np.bincount(i, weight[j], len(rows)) + np.bincount(j, weight[i], len(rows))
@@ -109,8 +131,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     are linked with each other.
 
     The number of pivots is the square root of the number of distinct vectors, so the lists
-    stay short as the data grows. Links can be missed where two vectors share too few nearest
-    pivots: about 2 in 10,000 of those right at the limit, and fewer above it.
+    stay short as the data grows. Where most vectors are close to each other, there are fewer,
+    and comparing them costs up to the square of their number. Links can be missed where two
+    vectors share too few nearest pivots.
     """
     values = F.col(embedding)
     usable = F.col(label).isNotNull() & values.isNotNull() & F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(values, lambda x: x != 0)
