@@ -65,23 +65,33 @@ def nearest_pivots(units: np.ndarray, pivots: np.ndarray, count: int = NEAREST_P
     return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :count]
 
 
-def _postings(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """A row for each vector and each of its nearest pivots."""
+def _postings(vectors: DataFrame, pivots: list[np.ndarray]) -> DataFrame:
+    """A row for each vector and each of its nearest pivots. ``pivots`` has an array for each
+    length of vectors; their numbers go on from one array to the next."""
+    by_length, first = {}, 0
+    for some in pivots:
+        by_length[some.shape[1]] = first, some
+        first += len(some)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        units = _unit(np.array(batch.column("embedding").to_pylist(), float))
-        near = nearest_pivots(units, pivots)
-        row = pa.array(np.repeat(np.arange(len(near)), near.shape[1]))
-        lists = pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))
-        columns = [batch.column(c).take(row) for c in ("first", "label", "n", "embedding")]
-        return pa.RecordBatch.from_arrays([*columns, lists.take(row), pa.array(near.ravel().astype(np.int32))], ["first", "label", "n", "embedding", "near", "pivot"])
+        lengths = batch.column("embedding").value_lengths().to_numpy()
+        rows, lists, numbers = [], [], []
+        for length in np.unique(lengths):
+            first, some = by_length[length]
+            at = np.flatnonzero(lengths == length)
+            near = first + nearest_pivots(_unit(np.array(batch.column("embedding").take(pa.array(at)).to_pylist(), float)), some)
+            rows.append(np.repeat(at, near.shape[1]))
+            lists += list(np.repeat(near.astype(np.int32), near.shape[1], axis=0))
+            numbers.append(near.ravel().astype(np.int32))
+        columns = [batch.column(c).take(pa.array(np.concatenate(rows))) for c in ("first", "label", "n", "embedding")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(lists, pa.list_(pa.int32())), pa.array(np.concatenate(numbers))], ["first", "label", "n", "embedding", "near", "pivot"])
 
     kinds = dict(vectors.dtypes)
     schema = f"first {kinds['first']}, label {kinds['label']}, n long, embedding {kinds['embedding']}, near array<int>, pivot int"
     return vectors.select("first", "label", "n", "embedding").mapInArrow(T.map_batches(run), schema)
 
 
-def _compare(min_cosine: float, needed: int):
+def _compare(min_cosine: float):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         """Links within a block or between two blocks of one inverted list. A pair that shares
         several pivots counts in the list of the lowest one only."""
@@ -101,7 +111,7 @@ def _compare(min_cosine: float, needed: int):
         np.put_along_axis(has, place.reshape(len(has), near.shape[1]), 1, 1)
         below = near.shape[1] + 1
         shared = has[: len(a)] * np.where(pivots < pivot, below, pivots > pivot).astype(np.float32) @ has[len(a) :].T
-        i, j = np.nonzero(close & (shared >= needed - 1) & (shared < below))
+        i, j = np.nonzero(close & (shared >= min(SHARED_PIVOTS, near.shape[1]) - 1) & (shared < below))
         i, j = a[i], b[j]
 
         weight, first = rows["n"].to_numpy(), rows["first"].to_numpy()
@@ -127,8 +137,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     vector's own) of every row.
 
     A vector that is null, zero, or holds nulls or values that aren't finite has no links, nor
-    has one without a label or with another number of values than most have. Repeated rows
-    are linked with each other.
+    has one without a label. Vectors are compared with those of the same length, which have
+    pivots of their own. Repeated rows are linked with each other.
 
     The number of pivots is the square root of the number of distinct vectors, so the lists
     stay short as the data grows. Where most vectors are close to each other, there are fewer,
@@ -140,20 +150,18 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     rows = vectors.select(F.col(key).alias("id"), F.col(label).alias("label"), F.when(usable, values).alias("embedding"))
     groups = rows.where("embedding is not null").groupBy("label", "embedding").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     groups = stored(groups, "vector-groups")
-    size = groups.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
+    lengths = groups.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    if not lengths:
         return _result(rows.withColumn("first", F.col("id")).withColumn("n_links", F.lit(0).cast("long")).withColumn("component", F.col("id")), key)
-    compared = groups.where(F.size("embedding") == size["size"])
-    pivots = choose_pivots(compared, max(32, math.isqrt(size["count"])))
+    pivots = [choose_pivots(groups.where(F.size("embedding") == r["length"]), max(32, math.isqrt(r["count"]))) for r in lengths]
 
-    postings = stored(_postings(compared, pivots), "pivot-lists")
+    postings = stored(_postings(groups, pivots), "pivot-lists")
     blocks = postings.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = postings.join(blocks, ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other")
     kind = dict(groups.dtypes)["first"]
-    compare = _compare(min_cosine, min(SHARED_PIVOTS, len(pivots)))
-    found = stored(paired.groupBy("label", "pivot", "low", "high").applyInPandas(compare, f"first {kind}, links long, `with` {kind}"), "vector-links")
+    found = stored(paired.groupBy("label", "pivot", "low", "high").applyInPandas(_compare(min_cosine), f"first {kind}, links long, `with` {kind}"), "vector-links")
 
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     components = connected_components(found, "first", "with").withColumnRenamed("node", "first")
