@@ -4,7 +4,8 @@ Three forms are searched as patterns: values assigned to names such as ``passwor
 keys, and long hexadecimal strings. Any other long string of key characters is judged by two
 first-order Markov models over characters, one of random strings and one of ordinary
 identifiers and words. The log-likelihood ratio per character tells which of the two more
-likely wrote it.
+likely wrote it. Each stretch of such a string is judged by itself, so that an ordinary name
+before a secret, as in ``name=value``, doesn't hide it.
 
 All of it runs as built-in functions. Spark can list the matches of a pattern but not where
 they are, so a text is also split at the matches: the lengths of the pieces give the places.
@@ -13,6 +14,7 @@ they are, so a text is also split at the matches: the lengths of the pieces give
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ FORMS = (
 )
 KINDS = [kind for kind, *_ in FORMS] + ["random"]
 
-# What the models judge: whole runs of so many key characters.
+# What the models judge: stretches of so many key characters, within runs of at least as many.
+STRETCH = 20
 KEY_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # What the model of ordinary strings learns from: runs of so many of the same characters.
 ORDINARY_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+"
@@ -35,9 +38,14 @@ ORDINARY_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+"
 # Training strings of each label come from about so many documents and so many hashes.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_HASHES = 5_000
-# Mean log-likelihood ratio per character above which a string with letters and digits counts
-# as random.
+# Mean log-likelihood ratio per character above which a stretch counts as random. Of strings
+# that the models hadn't seen, it finds 99 % of those of 20 random letters, or letters and
+# digits, with and without a name before them, and no ordinary string of prose.
 RANDOM_FROM = 3.0
+# Random strings of letters only have at least so many different ones; rulers have fewer.
+LEAST_LETTERS = 8
+# A random stretch may begin or end with so many characters of an ordinary neighbour.
+BLUR = 8
 
 # Pairs seen so often weigh as much as the second character's own share.
 LEAN = 20
@@ -117,19 +125,63 @@ def _pair(text: Column, i: Column) -> Column:
     return (F.ascii(text.substr(i, one)) - _LOW) * _WIDTH + F.ascii(text.substr(i + 1, one)) - _LOW
 
 
-def randomness(text: Column, model: list[float]) -> Column:
-    """Mean log-likelihood ratio over the pairs of a string of key characters."""
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _random_stretches(text: Column, model: list[float]) -> Column:
+    """A string of key characters as ``0`` and ``1``: whether the stretch that begins at each
+    character has a mean log-likelihood ratio above RANDOM_FROM."""
     table = F.split(F.lit(" ".join(f"{x:.4f}" for x in model)), " ").cast("array<double>")
-    total = F.aggregate(F.sequence(F.lit(1), F.length(text) - 1), F.lit(0.0), lambda sum_, i: sum_ + F.get(table, _pair(text, i)))
-    return total / (F.length(text) - 1)
+    size = F.length(text)
+
+    def ratios(codes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), size - 2), lambda i: F.get(table, F.get(codes, i) * _WIDTH + F.get(codes, i + 1)))
+
+    def judged(ratios: Column) -> Column:
+        def is_random(i: Column) -> Column:
+            total = F.aggregate(F.slice(ratios, i, STRETCH - 1), F.lit(0.0), lambda sum_, x: sum_ + x)
+            return F.when(total > RANDOM_FROM * (STRETCH - 1), "1").otherwise("0")
+
+        return F.array_join(F.transform(F.sequence(F.lit(1), size - STRETCH + 1), is_random), "")
+
+    return _let(_let(F.transform(F.split(text, ""), lambda c: F.ascii(c) - _LOW), ratios), judged)
+
+
+def _to_separator(text: Column, side: int) -> Column:
+    """Characters before the first (``side`` 1) or after the last (-1) ``=`` or ``/``; all if
+    there is none."""
+    return F.least(*(F.length(F.substring_index(text, mark, side)) for mark in "=/"))
+
+
+def random_parts(text: Column, model: list[float]) -> Column:
+    """Start and end of the random parts of a string of key characters. They reach from one
+    ``=`` or ``/`` or end of the string to another."""
+    size = F.length(text)
+
+    def part(s: Column) -> Column:
+        first, last = s["start"], s["end"] + STRETCH - 1
+        head, tail = text.substr(first + 1, F.lit(BLUR)), text.substr(last - BLUR + 1, F.lit(BLUR))
+        name, rest = _to_separator(head, 1), _to_separator(tail, -1)
+        start = F.when((first > 0) & (name < BLUR), first + name + 1).otherwise(first - _to_separator(text.substr(F.lit(1), first), -1))
+        end = F.when((last < size) & (rest < BLUR), last - rest - 1).otherwise(last + _to_separator(text.substr(last + 1, size), 1))
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def is_key(s: Column) -> Column:
+        found = text.substr(s["start"] + 1, s["end"] - s["start"])
+        return found.rlike("[A-Za-z]") & (found.rlike("[0-9]") | (F.size(F.array_distinct(F.split(found, ""))) >= LEAST_LETTERS))
+
+    stretches = _let(_random_stretches(text, model), lambda flags: places(flags, "1+"))
+    return F.filter(F.array_distinct(F.transform(stretches, part)), is_key)
 
 
 def find_secrets(docs: DataFrame, model: list[float], text: str = "text", spans: str = "spans") -> DataFrame:
     """``docs`` with the column ``spans``: kind, start and end (in characters, end exclusive)
     of every secret, by start and then by kind as listed in KINDS. It replaces an input
-    column of that name. Runs of digits only or of letters only, such as dates, rulers and
-    paths, are never random strings. Random strings that touch a secret found by its form are part of it
-    and not listed again. Null and empty texts have no spans.
+    column of that name. Digits only, such as dates, and rulers of a few letters are never
+    random strings. Random strings that touch a secret found by its form are part of it and not
+    listed again. Null and empty texts have no spans.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
@@ -144,7 +196,8 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", spans:
     forms = [listed(pattern, rank, long_enough(pattern, group, length)) for rank, (_, pattern, group, length) in enumerate(FORMS)]
     (at,) = free_names(docs, "forms")
     found = docs.withColumn(at, F.concat(*forms))
-    random = listed(KEY_RUN, len(FORMS), lambda s: s["found"].rlike("[A-Za-z]") & s["found"].rlike("[0-9]") & (randomness(s["found"], model) > RANDOM_FROM))
+    parts = F.transform(places(body, KEY_RUN), lambda s: F.transform(random_parts(s["found"], model), lambda p: F.struct((s["start"] + p["start"]).alias("start"), F.lit(len(FORMS)).alias("rank"), (s["start"] + p["end"]).alias("end"))))
+    random = F.when(body.rlike(KEY_RUN), F.flatten(parts)).otherwise(none)
     apart = F.filter(random, lambda s: ~F.exists(at, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
     kinds = F.array(*map(F.lit, KINDS))
     named = F.transform(F.array_sort(F.concat(at, apart)), lambda s: F.struct(F.get(kinds, s["rank"]).alias("kind"), s["start"], s["end"]))
