@@ -20,16 +20,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm import text_arrays as T
+from marketlens.llm.storage import free_names, stored
 
 BACKOFF = 0.4
 MIN_PAIRS = 2
 
-# Documents in a block, and distinct n-grams that a task holds before it sends them on.
+# Documents in a block at most, and bytes of text after which the next block begins. That is
+# looked at every few rows. A text longer than LONG_TEXT has a block of its own.
 BLOCK_ROWS = 4096
+BLOCK_BYTES = 24_000_000
+STEP_ROWS = 16
+LONG_TEXT = 500_000
+# Bytes of text for each part of the table.
+PART_BYTES = 8_000_000
+# Distinct n-grams that a task holds before it sends them on.
 MAX_HELD = 4_000_000
 
 # Stand for the start of a text, and for any word.
@@ -40,9 +48,27 @@ LARGE = 127
 COUNTS = "small array<tinyint>, large array<long>"
 
 
-def file_blocks(rows: int = BLOCK_ROWS) -> Column:
-    """Blocks of neighbouring rows of a table that is read from Parquet files."""
-    return F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows))
+def with_file_blocks(docs: DataFrame, block: str = "block", text: str = "text", size: int = BLOCK_BYTES, long_text: int = LONG_TEXT) -> DataFrame:
+    """``docs``, a table that is read from Parquet files, with the column ``block``: blocks of
+    neighbouring rows that hold about ``size`` bytes of text at most."""
+    file, row, step, piece = free_names(docs, "file", "row", "step", "piece")
+    length = F.coalesce(F.octet_length(text), F.lit(0))
+    placed = docs.select("*", F.xxhash64("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
+    placed = placed.withColumn(step, F.floor(F.col(row) / STEP_ROWS))
+    steps = placed.where(length <= long_text).groupBy(file, step).agg(F.sum(length).alias("bytes"))
+    before = Window.partitionBy(file, F.floor(F.col(step) * STEP_ROWS / BLOCK_ROWS)).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = steps.select(file, step, F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / size).alias(piece))
+    # Few or no rows: only where texts are long does a block have a second piece.
+    later = stored(pieces.where(F.col(piece) > 0), "long-blocks")
+    shared = F.xxhash64(file, F.floor(F.col(row) / BLOCK_ROWS), F.coalesce(piece, F.lit(0)))
+    joined = placed.join(later, [file, step], "left")
+    return joined.select(*(joined[c] for c in docs.columns), F.when(length > long_text, F.xxhash64(file, row)).otherwise(shared).alias(block))
+
+
+def part_bits(partitions: int, size: int) -> int:
+    """Bits of a hash that tell its part of the table, for texts of ``size`` bytes in all: enough
+    parts for the shuffle to spread them evenly, and for each one to fit in a task."""
+    return max(partitions.bit_length() + 2, (size // PART_BYTES).bit_length())
 
 
 def score_documents(docs: DataFrame, block: Column | str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,9 +83,9 @@ def score_documents(docs: DataFrame, block: Column | str, key: str = "doc_id", t
     """
     block = F.col(block) if isinstance(block, str) else block
     keyed = docs.select(F.coalesce(block.cast("long"), F.lit(0)).alias("block"), F.col(key).alias("key"), F.col(text).alias("text"))
-    # Enough parts for the shuffle to spread them evenly.
-    part_bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
-    sent = keyed.select("block", "text").mapInArrow(_count_blocks(part_bits), f"block long, part long, ngrams array<long>, {COUNTS}")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    bits = part_bits(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size)
+    sent = keyed.select("block", "text").mapInArrow(_count_blocks(bits), f"block long, part long, ngrams array<long>, {COUNTS}")
     answers = sent.groupBy("part").applyInArrow(_add_up, f"block long, part long, {COUNTS}")
     kind = docs.schema[key].dataType.simpleString()
     scored = keyed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score_block, f"key {kind}, n_words long, n_backoff long, score double")

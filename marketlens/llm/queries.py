@@ -82,7 +82,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predictability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable every document is to a word model of all documents."""
-    return backoff_lm.score_documents(_table(spark, tables_dir, "documents"), backoff_lm.file_blocks())
+    return backoff_lm.score_documents(backoff_lm.with_file_blocks(_table(spark, tables_dir, "documents").select("doc_id", "text")), "block")
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
