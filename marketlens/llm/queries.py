@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import backoff_lm, bpe, chat, mixing, pairwise_quality, pivot_index, quality_rules, secrets, simhash, token_counts
+from marketlens.llm import backoff_lm, bpe, chat, mixing, pairwise_quality, pivot_index, quality_rules, secrets, simhash, spelling, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,8 @@ def predictability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document and of each of its lines."""
     return token_counts.section_token_counts(_table(spark, tables_dir, "documents"), token_counts.read_ranks())
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Usual spelling of every word that occurs a few times in the texts of ``docs``."""
+    return spelling.spelling_forms(spelling.word_counts(docs))
