@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import backoff_lm, bpe, chat, mixing, pairwise_quality, pivot_index, quality_rules, secrets, simhash, spelling, token_counts
+from marketlens.llm import backoff_lm, bpe, chat, mixing, pairwise_quality, phrases, pivot_index, quality_rules, secrets, simhash, spelling, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,8 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_forms(docs: DataFrame) -> DataFrame:
     """Usual spelling of every word that occurs a few times in the texts of ``docs``."""
     return spelling.spelling_forms(spelling.word_counts(docs))
+
+
+def phrases_of_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together most exclusively."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))

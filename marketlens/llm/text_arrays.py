@@ -71,10 +71,10 @@ def slices(texts: Texts, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, in
         lo = hi
 
 
-def words(texts: Texts) -> Spans:
-    """The words of every text."""
+def words(texts: Texts, white: np.ndarray = WHITE) -> Spans:
+    """The words of every text; ``white`` tells for each byte value whether it lies between words."""
     inside = np.zeros(len(texts.data) + 2, bool)
-    inside[1:-1] = ~WHITE[texts.data]
+    inside[1:-1] = ~white[texts.data]
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     edges = texts.starts[1:-1]
