@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import backoff_lm, bpe, chat, mixing, pairwise_quality, phrases, pivot_index, quality_rules, secrets, simhash, spelling, token_counts
+from marketlens.llm import backoff_lm, bpe, chat, mixing, pairwise_quality, phrases, pivot_index, quality_rules, secrets, simhash, spelling, token_counts, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,20 @@ def word_forms(docs: DataFrame) -> DataFrame:
 def phrases_of_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of every language whose words stand together most exclusively."""
     return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+# Pages in English of one site are wanted, and none in Spanish or French of one domain.
+URL_RULES = (
+    url_filter.Rule("com", "/", True),
+    url_filter.Rule("example.com", "/en/", False),
+    url_filter.Rule("www.example.com", "/en/", True),
+    url_filter.Rule("net", "/es/", False),
+    url_filter.Rule("net", "/fr/", False),
+)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's address."""
+    pages = _table(spark, tables_dir, "pages")
+    model = url_filter.NameModel(url_filter.word_shares(pages), url_filter.labelled_names())
+    return url_filter.judge(pages.select("page_id", "url"), model, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
