@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,18 +38,18 @@ ROWS_PER_BATCH = 50_000
 # over tasks. There are at most so many of them. The choice never changes a count.
 HOT_SHARE = 1_000
 HOT_SAMPLE = 0.01
+SPREAD = 256
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BETWEEN = _BREAK.copy()
 _BETWEEN[[0x20, 0x09]] = True
 
-_WINDOW = ["lang", "w1", "w2", "w3"]
 
 
 def count_windows(texts: pa.Array, langs: pa.Array) -> pa.Table:
-    """Each distinct window of three words with its language and count ``n``. A-Z count as
-    lower case. Windows at the end of a piece have nulls for the words they lack."""
+    """Each distinct window of three words, joined by spaces, with its language and count ``n``.
+    A-Z count as lower case. Windows at the end of a piece have fewer words."""
     flat = T.as_texts(texts)
     data = T.LOWER[flat.data]
     spans = T.words(T.Texts(data, flat.starts), _BETWEEN)
@@ -57,26 +58,34 @@ def count_windows(texts: pa.Array, langs: pa.Array) -> pa.Table:
     words = pa.LargeStringArray.from_buffers(len(spans.start), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
     ids = words.indices.to_numpy()
     piece = np.cumsum(_BREAK[data])[spans.start] + spans.text  # grows with every break and every text
-    columns = {"lang": langs.take(pa.array(spans.text)).dictionary_encode().indices, "w1": words.indices}
+    languages = langs.take(pa.array(spans.text)).dictionary_encode()
+    columns = {"lang": languages.indices, "w1": words.indices}
     for ahead in (1, 2):
         lead, ends = np.roll(ids, -ahead), np.ones(len(ids), bool)
         ends[: len(ids) - ahead] = piece[ahead:] != piece[: len(ids) - ahead]
         columns[f"w{ahead + 1}"] = pa.array(lead, mask=ends)
-    counted = pa.TableGroupBy(pa.table(columns), _WINDOW, use_threads=False).aggregate([([], "count_all")])
-    spelt = [words.dictionary.take(counted[name]) for name in _WINDOW[1:]]
-    return pa.table([langs.take(pa.array(spans.text)).dictionary_encode().dictionary.take(counted["lang"]), *spelt, counted["count_all"]], [*_WINDOW, "n"])
+    counted = pa.TableGroupBy(pa.table(columns), list(columns), use_threads=False).aggregate([([], "count_all")])
+    counted = counted.take(pc.sort_indices(counted, [(name, "ascending") for name in columns]))  # alike windows side by side take less room
+    spelt = [words.dictionary.take(counted[name]) for name in ("w1", "w2", "w3")]
+    joined = pc.binary_join_element_wise(*spelt, pa.scalar(" ", pa.large_string()), null_handling="skip")
+    return pa.table([languages.dictionary.take(counted["lang"]), joined, counted["count_all"]], ["lang", "window", "n"])
+
+
+def _pair() -> Column:
+    """The first two words of a window."""
+    return F.substring_index("window", " ", 2)
 
 
 def windows(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The windows of all texts, counted by blocks of texts: ``lang``, ``w1`` to ``w3``, ``n``."""
+    """The windows of all texts, counted by blocks of texts: ``lang``, ``window``, ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             found = count_windows(block["text"].combine_chunks(), block["lang"].combine_chunks())
-            yield from found.cast(pa.schema([*((name, pa.string()) for name in _WINDOW), ("n", pa.int64())])).to_batches(ROWS_PER_BATCH)
+            yield from found.cast(pa.schema({"lang": pa.string(), "window": pa.string(), "n": pa.int64()})).to_batches(ROWS_PER_BATCH)
 
     known = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    return known.where("text is not null").mapInArrow(run, "lang string, w1 string, w2 string, w3 string, n long")
+    return known.where("text is not null").mapInArrow(run, "lang string, window string, n long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -97,33 +106,36 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _hot_pairs(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """Word pairs that begin a large share of the windows of a sample of documents."""
-    counted = windows(docs.sample(HOT_SAMPLE, seed=1), text, lang).where("w2 is not null").groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n"))
+    counted = windows(docs.sample(HOT_SAMPLE, seed=1), text, lang).groupBy("lang", _pair().alias("pair")).agg(F.sum("n").alias("n"))
     total = counted.agg(F.sum("n")).first()[0] or 0
-    return counted.where(F.col("n") * HOT_SHARE > total).select("lang", "w1", "w2", F.lit(True).alias("hot"))
+    return counted.where(F.col("n") * HOT_SHARE > total).select("lang", "pair", F.lit(True).alias("hot"))
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``size``, ``phrase`` (words joined by spaces) and ``n`` of all phrases of one to
     three words that occur ``min_count`` times or more within pieces of text, overlaps
     included; and one row of size 0 per language with the number of its words."""
-    hot = F.coalesce("hot", F.lit(False))
-    sent = windows(docs, text, lang).join(F.broadcast(_hot_pairs(docs, text, lang)), ["lang", "w1", "w2"], "left")
-    sent = sent.withColumn("hot", hot).withColumn("place", F.when(hot, F.xxhash64(*_WINDOW)).otherwise(F.xxhash64("lang", "w1", "w2")))
-    # All that follows up to ROLLUP groups by this place, and so needs no further exchange.
-    together = ["place", "hot", "lang", "w1"]
-    counted = sent.repartition("place").groupBy(*together, "w2", "w3").agg(F.sum("n").alias("n"))
-    frequent = F.collect_list(F.when(F.col("n") >= min_count, F.struct("w3", "n")))
-    pairs = counted.groupBy(*together, "w2").agg(F.sum("n").alias("total"), frequent.alias("frequent"))
+    sent = windows(docs, text, lang).withColumn("pair", _pair()).join(F.broadcast(_hot_pairs(docs, text, lang)), ["lang", "pair"], "left")
+    spread = F.when(F.col("hot"), F.pmod(F.xxhash64("window"), F.lit(SPREAD)).cast("int") + 1).otherwise(0)
+    # The windows of a pair are in one task from here on, or in SPREAD ones if it is hot, and
+    # so the next two groupings need no further exchange.
+    together = ["lang", "pair", "spread"]
+    sent = sent.select("lang", "window", "n", spread.alias("spread")).repartition("lang", _pair(), "spread").withColumn("pair", _pair())
+    counted = sent.groupBy(*together, "window").agg(F.sum("n").alias("n"))
+    frequent = F.collect_list(F.when(F.col("n") >= min_count, F.struct("window", "n")))
+    pairs = counted.groupBy(*together).agg(F.sum("n").alias("total"), frequent.alias("frequent"))
+    # What the frequent windows leave over counts for the pair, or for its first word if even
+    # the pair is rare.
     others = F.col("total") - F.aggregate("frequent", F.lit(0).cast("long"), lambda sum_, x: sum_ + x["n"])
-    cut = pairs.select(
-        *together, F.when(F.col("hot") | (F.col("total") >= min_count), F.col("w2")).alias("w2"),
-        F.explode(F.concat("frequent", F.array(F.struct(F.lit(None).cast("string").alias("w3"), others.alias("n"))))).alias("rest"),
-    )
-    cut = cut.groupBy(*together, "w2", "rest.w3").agg(F.sum("rest.n").alias("n"))
-    summed = cut.rollup(*_WINDOW).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    common = (F.col("spread") > 0) | (F.col("total") >= min_count)
+    beginning = F.when(common, F.col("pair")).otherwise(F.substring_index("pair", " ", 1))
+    cut = pairs.select("lang", F.explode(F.concat("frequent", F.array(F.struct(beginning.alias("window"), others.alias("n"))))).alias("cut"))
+    words = F.split("cut.window", " ")
+    summed = cut.select("lang", *(F.get(words, F.lit(i)).alias(f"w{i + 1}") for i in range(3)), "cut.n").rollup("lang", "w1", "w2", "w3")
+    summed = summed.agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out")).where("left_out < 15")
     size = F.lit(3) - F.bit_count("left_out")
-    whole = F.size(F.array_compact(F.array("w1", "w2", "w3"))) == F.col("size")  # else the padding or a cut is the last word
-    found = summed.where("left_out < 15").withColumn("size", size.cast("int")).where(whole & ((F.col("n") >= min_count) | (F.col("size") == 0)))
+    whole = F.size(F.array_compact(F.array("w1", "w2", "w3"))) == size  # else the last word is missing
+    found = summed.withColumn("size", size.cast("int")).where(whole & ((F.col("n") >= min_count) | (F.col("size") == 0)))
     return found.select("lang", "size", F.concat_ws(" ", "w1", "w2", "w3").alias("phrase"), "n")
 
 
