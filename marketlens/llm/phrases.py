@@ -32,7 +32,7 @@ PART_OF = 50
 UNKNOWN_LANGUAGE = "und"
 
 # Windows are counted in blocks of about so many bytes of text before they are sent.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 6_000_000
 ROWS_PER_BATCH = 50_000
 # Pairs that begin over one in so many windows, judged by a sample of documents, are spread
 # over tasks. There are at most so many of them. The choice never changes a count.
@@ -58,8 +58,8 @@ def count_windows(texts: pa.Array, langs: pa.Array) -> pa.Table:
     words = pa.LargeStringArray.from_buffers(len(spans.start), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
     ids = words.indices.to_numpy()
     piece = np.cumsum(_BREAK[data])[spans.start] + spans.text  # grows with every break and every text
-    languages = langs.take(pa.array(spans.text)).dictionary_encode()
-    columns = {"lang": languages.indices, "w1": words.indices}
+    languages = langs.dictionary_encode()
+    columns = {"lang": languages.indices.take(pa.array(spans.text)), "w1": words.indices}
     for ahead in (1, 2):
         lead, ends = np.roll(ids, -ahead), np.ones(len(ids), bool)
         ends[: len(ids) - ahead] = piece[ahead:] != piece[: len(ids) - ahead]
