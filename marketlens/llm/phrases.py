@@ -32,7 +32,7 @@ PART_OF = 50
 UNKNOWN_LANGUAGE = "und"
 
 # Windows are counted in blocks of about so many bytes of text before they are sent.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 3_000_000
 ROWS_PER_BATCH = 50_000
 # Pairs that begin over one in so many windows, judged by a sample of documents, are spread
 # over tasks. There are at most so many of them. The choice never changes a count.
@@ -83,6 +83,8 @@ def windows(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
         for block in _blocks(batches):
             found = count_windows(block["text"].combine_chunks(), block["lang"].combine_chunks())
             yield from found.cast(pa.schema({"lang": pa.string(), "window": pa.string(), "n": pa.int64()})).to_batches(ROWS_PER_BATCH)
+            del block, found
+            pa.default_memory_pool().release_unused()  # a worker keeps its memory between tasks
 
     known = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     return known.where("text is not null").mapInArrow(run, "lang string, window string, n long")
