@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 
 # First character and rest of the control strings of common chat templates.
-_CONTROL = r"(\|[a-z_]+\|>|/?s>|/?INST\]|/?SYS>)"
+_CONTROL = r"(\|[a-z_:]+\|>|/?s>|/?INST\]|/?SYS>)"
 
 # Tokens that one unit of an attachment expands to: an image tile, a second, a page.
 TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 800}
@@ -45,9 +45,23 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), F.lit(None).cast("string").alias("reference"), F.lit(None).cast("int").alias("units")))
 
 
-def _flat(part: Column) -> Column:
-    is_text = F.coalesce(part["type"], F.lit("text")) == "text"
-    return F.when(is_text, escape(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), F.regexp_replace(F.lower(part["type"]), "[^a-z_]", "_"), F.lit("|>")))
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["type"], F.lit("text")) == "text"
+
+
+def _flat(parts: Column) -> Column:
+    """The content of a turn: its texts, and for each attachment ``<|attached:type|>``, which no
+    control string equals. Neighbouring texts are joined before they are escaped, as a control
+    string may begin in one and end in the next."""
+
+    def step(state: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|attached:"), F.regexp_replace(F.lower(part["type"]), "[^a-z_]", "_"), F.lit("|>"))
+        done = F.when(_is_text(part), state["done"]).otherwise(F.concat(state["done"], escape(state["text"]), placeholder))
+        text = F.when(_is_text(part), F.concat(state["text"], F.coalesce(part["text"], F.lit("")))).otherwise("")
+        return F.struct(done.alias("done"), text.alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, step, lambda state: F.concat(state["done"], escape(state["text"])))
 
 
 def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", parts: str = "parts", tokens_per_unit: dict[str, int] | None = None) -> DataFrame:
@@ -63,14 +77,14 @@ def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "tu
     per_unit = F.create_map(*(F.lit(x) for pair in (tokens_per_unit or TOKENS_PER_UNIT).items() for x in pair))
     present = F.filter(F.coalesce(F.col(parts), F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull())
     attached = F.transform(
-        F.filter(present, lambda p: F.coalesce(p["type"], F.lit("text")) != "text"),
+        F.filter(present, lambda p: ~_is_text(p)),
         lambda p: F.struct(p["type"].alias("type"), p["reference"].alias("reference"), (F.coalesce(p["units"], F.lit(1)) * F.coalesce(F.try_element_at(per_unit, p["type"]), F.lit(0))).alias("n_tokens")),
     )
     flat = turns.select(
         F.col(key).alias(key),
         F.struct(
             F.col(turn).isNull().alias("unplaced"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"),
-            F.array_join(F.transform(present, _flat), "").alias("content"), attached.alias("attached"),
+            _flat(present).alias("content"), attached.alias("attached"),
         ).alias("said"),
     )
     said = flat.groupBy(key).agg(F.array_sort(F.collect_list("said")).alias("said"))

@@ -15,7 +15,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, distances from the language and the verdict of every document."""
     docs = _table(spark, tables_dir, "documents")
-    return quality_rules.document_measures(docs, quality_rules.language_references(docs))
+    found = quality_rules.document_measures(docs, quality_rules.language_references(docs))
+    distances = [c for c in found.columns if c.endswith("_distance")]
+    return found.select(*(c for c in found.columns if c not in distances), *distances)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +39,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = map(number, secrets.KINDS)
-    return found.select("doc_id", *counts, F.sha2(joined(forms), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    *counts, n_random = map(number, secrets.KINDS)
+    return found.select("doc_id", *counts, F.sha2(joined(forms), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"), n_random)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import text_arrays as T
 from marketlens.llm.components import connected_components
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import free_names, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -181,11 +181,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the document with the
-    smallest key stays, with all its columns, and of rows that repeat its key one.
+    """The rows of ``docs`` without near-duplicates: of each group the text with the smallest
+    key stays, once, with all its columns.
 
-    Rows without a key can't be told apart and stay as they are.
+    A key may stand before several texts. Each text is judged by itself then, so one that has
+    no near-duplicate always stays. Rows without a key can't be told apart and stay as they are.
     """
-    found = near_duplicates(docs.where(F.col(key).isNotNull()), key, text, shingle)
-    first = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(first, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    (row,) = free_names(docs, "row")
+    known = docs.where(F.col(key).isNotNull()).withColumn(row, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    found = near_duplicates(known, row, text, shingle)
+    first = found.where(F.col(row) == F.col("component_id")).select(row).distinct()
+    return known.join(first, row, "left_semi").dropDuplicates([row]).drop(row).unionByName(docs.where(F.col(key).isNull()))
