@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ARRIVAL, broadcast_if_small, keep_last, safe_div
 from marketlens.operators import panel as P
+from marketlens.operators.pairs import rolling_pair_correlation
 from marketlens.operators.regimes import latest_bars
 from marketlens.operators.timeseries import simple_returns
 from marketlens.plans.common import new_run_id, work_dir
@@ -87,6 +88,16 @@ def rolling_correlation(
     return P.rolling_correlation(_pairs(spark, tables_dir, tickers), window=window)
 
 
+def rolling_correlation_pairs(spark: SparkSession, tables_dir: str, window: int = 90) -> DataFrame:
+    """Rolling correlation of daily returns for every row of the table of asked pairs. A pair
+    asked for several times, in either order, is computed once and answered each time."""
+    asked = read_table(spark, tables_dir, "asset_pairs")
+    a, b = F.least("ticker_a", "ticker_b").alias("a"), F.greatest("ticker_a", "ticker_b").alias("b")
+    bars = latest_bars(read_table(spark, tables_dir, "daily_bars").select("ticker", "date", "close", "fetch_datetime", "batch_id"))
+    found = rolling_pair_correlation(asked.select(a, b), bars, window=window)
+    return asked.select("*", a, b).join(found, ["a", "b"]).select("pair_id", "date", "ticker_a", "ticker_b", "corr")
+
+
 def _latest_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = read_table(spark, tables_dir, "macro_observations")
     return keep_last(obs, ["series_id", "date"], ARRIVAL).select("series_id", "date", "value")

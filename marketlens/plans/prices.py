@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import PRICE_ARRIVAL, keep_last, utc_date
+from marketlens.functions.columns import ARRIVAL, PRICE_ARRIVAL, keep_last, utc_date
 from marketlens.operators import timeseries as T
+from marketlens.operators.bars import hourly_and_daily_bars
 from marketlens.sources.tables import read_table
 
 SERIES = ["coin_id", "vs_currency"]
@@ -107,3 +108,11 @@ def top_volume_history(spark: SparkSession, tables_dir: str, n: int = 5, vs_curr
         .groupBy("coin_id", "day")
         .agg(F.max_by("total_volume", "timestamp").alias("volume"))
     )
+
+
+def price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly and daily bars of every coin and currency, whatever the resolution of the
+    fetches. Days are put together from their hours."""
+    points = read_table(spark, tables_dir, "price_history").select(*POINT, "price", "total_volume", *ARRIVAL)
+    kept = keep_last(points, POINT, (*ARRIVAL, "price", "total_volume")).where("price IS NOT NULL")
+    return hourly_and_daily_bars(kept, SERIES, "timestamp", "price", "total_volume")

@@ -40,6 +40,7 @@ SCHEMAS: dict[str, str] = {
         "ticker STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, adj_close DOUBLE, "
         "volume BIGINT, batch_id BIGINT, fetch_datetime TIMESTAMP"
     ),
+    "asset_pairs": "pair_id BIGINT, ticker_a STRING, ticker_b STRING",
     "exchange_listings": (
         "symbol STRING, coin_name STRING, exchange STRING, listing_date STRING, notes STRING"
     ),

@@ -28,6 +28,8 @@ PLAN_MODULES = (
     "usage",
     "lake",
     "loads",
+    "facts",
+    "updates",
 )
 TABLES = (
     "landed_payloads",
@@ -37,6 +39,7 @@ TABLES = (
     "series_registry",
     "series_catalog",
     "daily_bars",
+    "asset_pairs",
     "exchange_listings",
     "policy_pages",
     "request_log",
