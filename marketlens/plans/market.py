@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import json as J
+from marketlens.functions.columns import ARRIVAL, keep_last
 from marketlens.operators import catalog as C
 from marketlens.operators import listings as L
 from marketlens.operators import market as M
 from marketlens.plans.common import work_dir
+from marketlens.sources import payloads as S
 from marketlens.sources.tables import read_table
 
 
@@ -108,3 +111,28 @@ def category_series(spark: SparkSession, tables_dir: str, category: int | None =
     return C.category_series(_catalog(spark, tables_dir), category, limit)
 
 
+
+
+LATEST_FIELDS = (
+    "symbol", "name", "current_price_usd", "market_cap_usd", "market_cap_rank", "total_volume_usd", "high_24h", "low_24h", "price_change_24h",
+    "price_change_24h_pct", "price_change_7d_pct", "market_cap_change_24h", "market_cap_change_24h_pct", "circulating_supply", "total_supply",
+    "max_supply", "ath", "ath_change_pct", "ath_date", "atl", "atl_change_pct", "atl_date", "last_updated",
+)
+
+
+def coin_latest_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest market record of every coin and currency with all its fields, from landed
+    market lists and the stored market table together.
+
+    The latest one is chosen while landed records are still unparsed, so only the chosen ones
+    are parsed. Nothing is filled in from older records.
+    """
+    stored = read_table(spark, tables_dir, "market_snapshot").select(
+        "vs_currency", "coin_id", *ARRIVAL, F.lit(True).alias("is_stored"), F.struct(*LATEST_FIELDS).alias("stored"), F.lit(None).cast("variant").alias("r")
+    )
+    landed = S.market_records(read_table(spark, tables_dir, "landed_payloads")).select(
+        "vs_currency", J.as_string("r", "$.id").alias("coin_id"), *ARRIVAL, F.lit(False).alias("is_stored"), F.lit(None).cast(stored.schema["stored"].dataType).alias("stored"), "r"
+    )
+    latest = keep_last(stored.union(landed).where("coin_id IS NOT NULL"), ["vs_currency", "coin_id"], (*ARRIVAL, "is_stored"))
+    parsed = S.record_fields()
+    return latest.select("vs_currency", "coin_id", "fetch_datetime", "batch_id", *(F.when(F.col("is_stored"), F.col(f"stored.{name}")).otherwise(parsed[name]).alias(name) for name in LATEST_FIELDS))

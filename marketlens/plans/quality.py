@@ -187,6 +187,50 @@ def crypto_results(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAU
     return _inline_checks(_records(spark, tables_dir), checks)
 
 
+def _failures(r: Column, as_of: datetime) -> Column:
+    """What rejects a market record: reason, message and offending value of every check that
+    fails as an error, by reason."""
+
+    def failure(fails: Column, reason: Column, message: Column, value: Column) -> Column:
+        return F.when(fails, F.struct(reason.alias("reason"), message.alias("message"), value.alias("value")))
+
+    def is_error(result: Column) -> Column:
+        return ~result["is_valid"] & (result["severity"] == "error")
+
+    def ranged(name: str, path: str, low: float, high: float) -> Column:
+        message = f"{name} must be a number from {low:,.0f} to {high:,.0f}"
+        return failure(J.has_key(r, path) & is_error(json_range_result(r, path, low, high)), F.lit(f"invalid:{name}"), F.lit(message), F.variant_get(r, path, "string"))
+
+    checks = [ranged(name, f"$.{name}", low, high) for name, low, high in CRYPTO_RANGES]
+    first, second = (ranged(SEVEN_DAY_KEYS[0], f"$.{key}", *SEVEN_DAY_RANGE) for key in SEVEN_DAY_KEYS)
+    checks.append(F.when(J.has_key(r, f"$.{SEVEN_DAY_KEYS[0]}"), first).otherwise(second))
+    path = "$.last_updated"
+    unreadable = J.has_key(r, path) & is_error(timestamp_result(r, path, as_of))
+    checks.append(failure(unreadable, F.lit("invalid:last_updated"), F.lit("last_updated must be an ISO-8601 time"), F.variant_get(r, path, "string")))
+    absent = F.transform(missing_keys(r, REQUIRED_CRYPTO), lambda key: F.struct(
+        F.concat(F.lit("missing:"), key).alias("reason"), F.concat(F.lit("the record has no "), key).alias("message"), F.lit(None).cast("string").alias("value")))
+    return F.array_sort(F.concat(F.array_compact(F.array(*checks)), absent))
+
+
+def split_records(spark: SparkSession, tables_dir: str, out: str, as_of: datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Write landed market records as two tables below ``out``, ``rejected=false`` and
+    ``rejected=true``, and return both. Each record is checked once and is in exactly one.
+    Both keep the record as it landed; rejected ones have their ``failures``."""
+    judged = _records(spark, tables_dir).withColumn("failures", _failures(F.col("r"), as_of))
+    rows = judged.select("batch_id", "fetch_datetime", "vs_currency", "seq", F.to_json("r").alias("record"), "failures", (F.size("failures") > 0).alias("rejected"))
+    rows.write.mode("errorifexists").partitionBy("rejected").parquet(out)
+    back = spark.read.schema(rows.schema).parquet(out)
+    return back.where("NOT rejected").drop("failures", "rejected"), back.where("rejected").drop("rejected")
+
+
+def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed market records that fail a check as an error, with the fields that failed, a
+    message about each and the offending values; the others go to a clean table."""
+    _, rejected = split_records(spark, tables_dir, run_dir(spark, "record_quarantine"))
+    parts = {"reasons": "reason", "messages": "message", "invalid_values": "value"}
+    return rejected.select("batch_id", "seq", *(F.transform("failures", lambda f, part=part: f[part]).alias(name) for name, part in parts.items()))
+
+
 def validate_crypto(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required keys, numeric ranges and last-updated time of every market record."""
     return crypto_results(spark, tables_dir)

@@ -113,6 +113,44 @@ def market_snapshot(landed: DataFrame, *, source: str = SNAPSHOT_SOURCE) -> Data
     )
 
 
+# Fields of the market table and where a landed record has them, by type.
+RECORD_FIELDS = {
+    "string": ("symbol", "name"),
+    "double": (
+        "current_price", "market_cap", "total_volume", "high_24h", "low_24h", "price_change_24h", "price_change_percentage_24h",
+        "price_change_percentage_7d_in_currency", "market_cap_change_24h", "market_cap_change_percentage_24h", "circulating_supply",
+        "total_supply", "max_supply", "ath", "ath_change_percentage", "atl", "atl_change_percentage",
+    ),
+    "int": ("market_cap_rank",),
+    "timestamp": ("ath_date", "atl_date", "last_updated"),
+}
+RENAMED = {
+    "current_price": "current_price_usd",
+    "market_cap": "market_cap_usd",
+    "total_volume": "total_volume_usd",
+    "price_change_percentage_24h": "price_change_24h_pct",
+    "price_change_percentage_7d_in_currency": "price_change_7d_pct",
+    "market_cap_change_percentage_24h": "market_cap_change_24h_pct",
+    "ath_change_percentage": "ath_change_pct",
+    "atl_change_percentage": "atl_change_pct",
+}
+
+
+def record_fields(r: str | Column = "r") -> dict[str, Column]:
+    """Every field of a landed market record under the name it has in the market table. An
+    absent key, a JSON null and a value of the wrong type give NULL."""
+    read = {"string": J.as_string, "double": J.as_double, "int": J.as_int, "timestamp": lambda v, path: parse_instant(J.as_string(v, path))}
+    return {RENAMED.get(name, name): read[kind](r, f"$.{name}") for kind, names in RECORD_FIELDS.items() for name in names}
+
+
+def market_table_rows(landed: DataFrame, *, source: str = SNAPSHOT_SOURCE) -> DataFrame:
+    """The records of all market lists with all fields, as the market table stores them."""
+    return market_records(landed).select(
+        "batch_id", "fetch_datetime", "vs_currency", "seq", F.col("fetch_datetime").alias("timestamp"), J.as_string("r", "$.id").alias("coin_id"),
+        *(value.alias(name) for name, value in record_fields().items()), F.lit(source).alias("data_source"),
+    )
+
+
 def chart_payloads(landed: DataFrame) -> DataFrame:
     """Price-chart payloads with their three arrays and whether they line up."""
     p = with_json(distinct_payloads(landed, ["market_chart"]))
