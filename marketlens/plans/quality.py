@@ -228,7 +228,7 @@ def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     message about each and the offending values; the others go to a clean table."""
     _, rejected = split_records(spark, tables_dir, run_dir(spark, "record_quarantine"))
     parts = {"reasons": "reason", "messages": "message", "invalid_values": "value"}
-    return rejected.select("batch_id", "seq", *(F.transform("failures", lambda f, part=part: f[part]).alias(name) for name, part in parts.items()))
+    return rejected.select("batch_id", "seq", *(F.col(f"failures.{part}").alias(name) for name, part in parts.items()))
 
 
 def validate_crypto(spark: SparkSession, tables_dir: str) -> DataFrame:
