@@ -6,7 +6,7 @@ mode on: nothing here raises on bad input, a bad value becomes NULL instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def safe_div(a: str | Column, b: str | Column) -> Column:
     """a / b, NULL when b is 0 or either side is NULL (never an error, never infinity)."""
     return F.try_divide(col(a), col(b))

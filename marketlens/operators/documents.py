@@ -10,12 +10,14 @@ normalises the summed valence as ``s / sqrt(s^2 + alpha)``.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import broadcast_if_small, format_utc, safe_div
+from marketlens.functions.columns import broadcast_if_small, format_utc, let, safe_div
 
 ANCHOR_HREF = r'(?i)<a\s[^>]*?href="([^"]*)"'
 TITLE = r"(?is)<title[^>]*>(.*?)</title>"
@@ -34,26 +36,10 @@ MONTHS = (
     "November",
     "December",
 )
-# Named and numeric character references decoded after tags are stripped; &amp; is last
-# so that an escaped reference is not decoded twice.
-ENTITIES = (
-    ("&nbsp;", " "),
-    ("&#160;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#34;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&rsquo;", "’"),
-    ("&#8217;", "’"),
-    ("&lsquo;", "‘"),
-    ("&ldquo;", "“"),
-    ("&rdquo;", "”"),
-    ("&ndash;", "–"),
-    ("&mdash;", "—"),
-    ("&amp;", "&"),
-)
+# A character reference: decimal, hexadecimal or named.
+REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
+# By the rules of HTML, numbers in this range mean characters of Windows-1252.
+WINDOWS_1252 = range(0x80, 0xA0)
 
 
 def _c(c: str | Column) -> Column:
@@ -78,10 +64,38 @@ def title_of(html: str | Column) -> Column:
     return F.trim(F.regexp_extract(_c(html), TITLE, 1))
 
 
+def _reference_names() -> Column:
+    """The characters of all named references, and of the numbers that HTML reads as
+    Windows-1252."""
+    names = {f"&{name}": value for name, value in html5.items() if name.endswith(";")}
+    names |= {str(n): bytes([n]).decode("cp1252", "ignore") or chr(n) for n in WINDOWS_1252}
+    return F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+
+
+def _referred(ref: Column, names: Column) -> Column:
+    """The character that a reference stands for; unknown names stay as they are, and numbers
+    of no character give the replacement character."""
+    hexadecimal = F.conv(F.regexp_extract(ref, "^&#[xX]([0-9A-Fa-f]+);", 1), 16, 10)
+    number = F.when(ref.rlike("^&#[xX]"), hexadecimal).otherwise(F.regexp_extract(ref, "^&#([0-9]+);", 1)).try_cast("int")
+    real = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    character = F.when(real, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")).otherwise("\ufffd")
+    known = F.try_element_at(names, F.when(number.isNull(), ref).otherwise(number.cast("string")))
+    return F.coalesce(known, F.when(number.isNull(), ref).otherwise(character))
+
+
 def decode_entities(text: Column) -> Column:
-    for ref, ch in ENTITIES:
-        text = F.replace(text, F.lit(ref), F.lit(ch))
-    return text
+    """The text with all its character references decoded, each once: ``&amp;lt;`` gives
+    ``&lt;``. Each distinct reference of a text is looked up once."""
+    names = _reference_names()
+
+    def decoded(t: Column) -> Column:
+        refs = F.regexp_extract_all(t, F.lit(REFERENCE), F.lit(0))
+        distinct = F.array_distinct(refs)
+        meaning = let(F.map_from_arrays(distinct, F.transform(distinct, lambda ref: _referred(ref, names))), lambda m: F.transform(refs, lambda ref: F.try_element_at(m, ref)))
+        between = F.split(t, REFERENCE, -1)
+        return F.array_join(F.flatten(F.transform(F.arrays_zip(between.alias("text"), meaning.alias("mark")), lambda x: F.array(x["text"], F.coalesce(x["mark"], F.lit(""))))), "")
+
+    return let(text, lambda t: F.when(t.contains("&"), decoded(t)).otherwise(t))
 
 
 def visible_text(html: str | Column) -> Column:

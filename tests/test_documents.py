@@ -7,11 +7,13 @@ are made up for the tests.
 
 from __future__ import annotations
 
+import html
 import math
 import re
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import documents as D
 from marketlens.plans import documents as P
@@ -244,3 +246,12 @@ def test_page_text_matches_an_html_parser(spark, data_root, folder):
         parser.feed(html)
         parser.close()
         assert got[url].split() == "".join(parser.parts).split(), url
+
+
+def test_references_are_decoded_like_the_standard_library_does(spark):
+    texts = [
+        "a &eacute; b", "&amp;lt; &#8211;&#x2014;&#X1F600;", "&#150;&#0;&#55296;&#9999999;&bogus; & x &", "&amp;eacute; &eacute;", "none", "", None,
+        "&nbsp;&lt;b&gt;", "&NotEqualTilde;&#38;lt;&lt;", "&#233;&#xe9;&#xE9;" * 50,
+    ]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", D.decode_entities(F.col("t")).alias("got")).collect()
+    assert [r["got"] for r in rows] == [r["t"] if r["t"] is None else html.unescape(r["t"]) for r in rows]

@@ -3,10 +3,14 @@ given: exports, manifests, load summaries and the stacked snapshot batches."""
 
 from __future__ import annotations
 
+import glob
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import lake, loads, regimes
+from marketlens.plans.common import work_dir
 from marketlens.sources import payloads as S
 from marketlens.sources.tables import read_table
 
@@ -70,3 +74,35 @@ def test_provenance_stamp_keeps_fetch_time_and_adds_the_source(spark, folder):
     points = S.chart_points(S.chart_payloads(read_table(spark, folder, "landed_payloads")))
     _same(stamped.drop("data_source"), points)
     assert stamped.filter(F.col("data_source").isNull()).count() == 0
+
+
+def test_run_summary_counts_the_files_on_disk(spark, folder):
+    summary = loads.run_summary(spark, folder)
+    got = summary.agg(F.sum("crypto_files"), F.sum("macro_files")).first()
+    lake_dir = Path(max(glob.glob(f"{work_dir(spark)}/marketlens/run_summary/*")))
+    files = [len(list((lake_dir / kind).rglob("*.parquet"))) for kind in ("crypto", "macro")]
+    assert list(got) == files and min(files) > 0
+    errors = spark.read.parquet(f"{lake_dir}/load_errors")
+    assert errors.count() == summary.agg(F.sum("errors")).first()[0] > 0
+    assert errors.where("message IS NULL").count() == 0
+
+
+def test_initial_load_counts_files_and_rows_of_snapshots(spark, folder):
+    out = {r["data_type"]: r for r in loads.initial_load(spark, folder).collect()}
+    landed = read_table(spark, folder, "landed_payloads")
+    assert out["market_data"]["n_rows"] == S.market_snapshot(landed).count()
+
+
+def test_refresh_of_the_same_lake_resumes(spark, folder, scratch):
+    landing = f"{scratch}/landing"
+    landed = read_table(spark, folder, "landed_payloads").where("kind = 'series_observations'")
+    batches = landed.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    lake_dir = f"{scratch}/lake"
+    results = []
+    for part in (landed.where(F.col("batch_id") <= batches), None, landed.where(F.col("batch_id") > batches)):
+        if part is not None:
+            part.write.mode("append").parquet(f"{landing}/landed_payloads.parquet")
+        rows = loads.incremental_load(spark, landing, lake_dir)
+        results.append((rows.count(), spark.read.parquet(f"{lake_dir}/observations").count()))
+    assert results[0] == results[1] != results[2]
+    _same(rows, loads.incremental_load(spark, folder))
