@@ -35,12 +35,12 @@ def _each_day(rows: DataFrame, first: Column, after: Column, *columns: str) -> D
     return rows.select(*columns, F.explode(F.sequence("_first", F.date_sub("_after", 1))).alias("day"))
 
 
-def carried_by_day(table: DataFrame, columns: Sequence[str], last_day: Date | None, *, date: str = "date") -> DataFrame:
+def carried_by_day(table: DataFrame, columns: Sequence[str], last_day: Date | None, *, date: str = "date", keys: Sequence[str] = ()) -> DataFrame:
     """The row in force on each day up to ``last_day``: that of the latest date on or before it.
-    ``table`` has one row per date, and so few that one task can order them."""
-    following = F.lead(date).over(Window.orderBy(date))
+    ``table`` has one row per date (and ``keys``), and so few that one task can order them."""
+    following = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
     end = F.date_add(F.lit(last_day).cast("date"), 1)
-    return _each_day(table, F.col(date), F.least(following, end), *columns)
+    return _each_day(table, F.col(date), F.least(following, end), *keys, *columns)
 
 
 def known_by_day(

@@ -3,7 +3,7 @@ resampling, coverage and series quality."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ARRIVAL, keep_last
@@ -114,3 +114,16 @@ def validate_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_observations(spark, tables_dir)
     kept = keep_last(raw, POINT, ARRIVAL).select("series_id", "date", "value")
     return Q.time_series_suite(raw, kept, SERIES, "date", "value")
+
+
+def macro_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each observation has had, with the time from which and until which it
+    was the known one. Fetches that repeat the known value are passed over."""
+    fetched = keep_last(read_table(spark, tables_dir, "macro_observations"), [*POINT, "fetch_datetime"], ("batch_id", "seq", "value"))
+    arrivals = Window.partitionBy(*POINT).orderBy("fetch_datetime")
+    repeats = (F.row_number().over(arrivals) > 1) & F.lag("value").over(arrivals).eqNullSafe(F.col("value"))
+    versions = fetched.withColumn("_repeats", repeats).where("NOT _repeats")
+    return versions.select(
+        *POINT, F.row_number().over(arrivals).cast("long").alias("version"), "value",
+        F.col("fetch_datetime").alias("valid_from"), F.lead("fetch_datetime").over(arrivals).alias("valid_to"),
+    )

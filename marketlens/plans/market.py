@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
-from marketlens.functions.columns import ARRIVAL, keep_last
+from marketlens.functions.columns import ARRIVAL, keep_last, parse_ymd
 from marketlens.operators import catalog as C
 from marketlens.operators import listings as L
 from marketlens.operators import market as M
-from marketlens.plans.common import work_dir
+from marketlens.plans.common import run_dir, work_dir
 from marketlens.sources import payloads as S
 from marketlens.sources.tables import read_table
 
@@ -136,3 +136,30 @@ def coin_latest_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = keep_last(stored.union(landed).where("coin_id IS NOT NULL"), ["vs_currency", "coin_id"], (*ARRIVAL, "is_stored"))
     parsed = S.record_fields()
     return latest.select("vs_currency", "coin_id", "fetch_datetime", "batch_id", *(F.when(F.col("is_stored"), F.col(f"stored.{name}")).otherwise(parsed[name]).alias(name) for name in LATEST_FIELDS))
+
+
+def coin_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per coin of the price history or the market table: its latest symbol and name,
+    the exchanges that list it with the earliest date, and the span of its known prices.
+
+    Listings name a coin by symbol and name, compared without regard to case and padding;
+    those that fit no coin are written to the table ``unmatched_listings``.
+    """
+
+    def plain(text: str) -> Column:
+        return F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+
+    span = read_table(spark, tables_dir, "price_history").groupBy("coin_id").agg(
+        *(of(F.when(F.col("price").isNotNull(), F.col("timestamp"))).alias(name) for of, name in ((F.min, "first_price_at"), (F.max, "last_price_at")))
+    )
+    named = keep_last(_snapshot(spark, tables_dir).select("coin_id", "symbol", "name", *ARRIVAL), ["coin_id"]).drop(*ARRIVAL)
+    coins = span.join(named, "coin_id", "full")
+    listings = read_table(spark, tables_dir, "exchange_listings").select("*", plain("symbol").alias("_symbol"), plain("coin_name").alias("_name"))
+    known = named.select("coin_id", plain("symbol").alias("_symbol"), plain("name").alias("_name"))
+    unmatched = listings.join(known, ["_symbol", "_name"], "left_anti").drop("_symbol", "_name")
+    unmatched.write.mode("errorifexists").parquet(f"{run_dir(spark, 'coin_master')}/unmatched_listings")
+    listed = known.join(listings, ["_symbol", "_name"]).groupBy("coin_id").agg(
+        F.sort_array(F.collect_set("exchange")).alias("exchanges"), F.min(parse_ymd("listing_date")).alias("first_listing")
+    )
+    exchanges = F.coalesce("exchanges", F.array().cast("array<string>")).alias("exchanges")
+    return coins.join(listed, "coin_id", "left").select("coin_id", "symbol", "name", exchanges, "first_listing", "first_price_at", "last_price_at")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ARRIVAL, PRICE_ARRIVAL, keep_last, utc_date
+from marketlens.functions.columns import ARRIVAL, PRICE_ARRIVAL, broadcast_if_small, keep_last, utc_date
 from marketlens.operators import timeseries as T
-from marketlens.operators.bars import hourly_and_daily_bars
+from marketlens.operators.bars import DAY_MICROS, hourly_and_daily_bars
+from marketlens.operators.daily import carried_by_day, midnight
 from marketlens.sources.tables import read_table
 
 SERIES = ["coin_id", "vs_currency"]
@@ -116,3 +119,39 @@ def price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = read_table(spark, tables_dir, "price_history").select(*POINT, "price", "total_volume", *ARRIVAL)
     kept = keep_last(points, POINT, (*ARRIVAL, "price", "total_volume")).where("price IS NOT NULL")
     return hourly_and_daily_bars(kept, SERIES, "timestamp", "price", "total_volume")
+
+
+# Periods in days that the price service answers, besides all of it.
+SERVICE_DAYS = (1, 7, 14, 30, 90, 180, 365)
+
+
+def price_backfill_plan(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The runs of days without a price in every coin's history, up to the day before
+    ``as_of`` (default: the latest fetch), and the shortest period to ask the price service for
+    that reaches back to their beginning."""
+    history = read_table(spark, tables_dir, "price_history")
+    clock = F.max("fetch_datetime") if as_of is None else F.lit(as_of).cast("timestamp")
+    now = history.agg(F.unix_micros(clock)).first()[0]
+    covered = history.where("price IS NOT NULL").select(*SERIES, utc_date("timestamp").alias("day")).distinct()
+    today = utc_date(F.timestamp_micros(F.lit(now)))
+    following = F.lead("day").over(Window.partitionBy(*SERIES).orderBy("day"))  # one row per day
+    gaps = covered.select(*SERIES, F.date_add("day", 1).alias("gap_start"), F.date_sub(F.least(F.coalesce(following, today), today), 1).alias("gap_end"))
+    age = F.lit(now) - F.unix_micros(midnight("gap_start"))
+    period = F.coalesce(*(F.when(age <= days * DAY_MICROS, str(days)) for days in SERVICE_DAYS), F.lit("max"))
+    return gaps.where("gap_start <= gap_end").select("*", (F.date_diff("gap_end", "gap_start") + 1).cast("long").alias("n_days"), period.alias("fetch_days"))
+
+
+def usd_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All prices in dollars. A currency's rate on a day is the median of what coins cost in it
+    and in dollars at the same instants; days without a rate take the latest earlier one."""
+    points = keep_last(read_table(spark, tables_dir, "price_history").select(*POINT, "price", *ARRIVAL), POINT, (*ARRIVAL, "price"))
+    in_usd = F.max(F.when(F.col("vs_currency") == "usd", F.col("price"))).over(Window.partitionBy("coin_id", "timestamp"))  # a row per currency
+    quotes = points.select(*POINT, "price", utc_date("timestamp").alias("day"), in_usd.alias("usd"))
+    both = quotes.where("vs_currency <> 'usd' AND price > 0 AND usd > 0")
+    rates = both.groupBy("vs_currency", F.col("day").alias("rate_day")).agg(F.median(F.col("price") / F.col("usd")).alias("rate"))
+    last = read_table(spark, tables_dir, "price_history").agg(utc_date(F.max("timestamp"))).first()[0]
+    in_force = carried_by_day(rates.withColumn("_date", F.col("rate_day")), ["rate", "rate_day"], last, date="_date", keys=["vs_currency"])
+    is_usd = F.col("vs_currency") == "usd"
+    found = quotes.join(broadcast_if_small(in_force), ["vs_currency", "day"], "left")
+    rate = F.when(is_usd, 1.0).otherwise(F.col("rate"))
+    return found.select(*POINT, "price", rate.alias("rate"), F.when(is_usd, F.col("day")).otherwise(F.col("rate_day")).alias("rate_day"), (F.col("price") / rate).alias("price_usd"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import drop_missing as drop_missing_rows
@@ -105,3 +107,20 @@ def drop_missing(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] =
     is present."""
     bars = R.latest_bars(_bars(spark, tables_dir))
     return drop_missing_rows(bars, list(fields)).select("ticker", "date", *fields, "volume")
+
+
+def regime_transitions(spark: SparkSession, tables_dir: str, indices: Sequence[str] | None = None) -> DataFrame:
+    """How often each combined regime of an index was followed by each other one, or by
+    itself, on its next trading day. All tickers but the volatility index are taken for an
+    index by default."""
+    bars = R.latest_bars(_bars(spark, tables_dir).select("ticker", "date", "adj_close", "close", *R.BAR_ARRIVAL))
+    chosen = F.col("ticker").isin(*indices) if indices is not None else F.col("ticker") != VOL_TICKER
+    volatility = bars.where(F.col("ticker") == VOL_TICKER).select("date", F.col("close").alias("vol_close"))
+    # The volatility index has one row per trading day.
+    paired = bars.where(chosen).select("ticker", "date", F.col("adj_close").alias("index_close")).join(F.broadcast(volatility), "date").dropna()
+    labelled = R.label_regimes(paired, keys=["ticker"])
+    # A peak of 0 has no drawdown in percent, and counts as none.
+    regime = R.combined_regime(R.bull_bear_label(F.coalesce("drawdown", F.lit(0.0))), "vix_regime")
+    series = Window.partitionBy("ticker").orderBy("date")
+    moves = labelled.select("ticker", "date", regime.alias("from_regime")).withColumn("to_regime", F.lead("from_regime").over(series))
+    return moves.where("to_regime IS NOT NULL").groupBy("ticker", "from_regime", "to_regime").agg(F.count("*").alias("moves"))
