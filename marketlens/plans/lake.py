@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions.columns import ARRIVAL, PRICE_ARRIVAL, broadcast_if_small
+from marketlens.functions.columns import PRICE_ARRIVAL, broadcast_if_small
 from marketlens.operators.panel import macro_category as category_of
 from marketlens.operators.regimes import regime_statistics
 from marketlens.plans.common import new_run_id, run_dir, work_dir
