@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.storage import free_names
 
-# A table of so many rates is small (a few MB); with more sources Spark chooses the join.
+# Larger rates are drawn as the sum of several draws, which keeps each source's table at 1 KB.
+LARGEST_RATE = 32
+# The tables of so many sources take 20 MB at most; with more sources Spark chooses the join.
 BROADCAST_SOURCES = 20_000
 
 
@@ -69,16 +71,18 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = 17, sourc
     The same input and seed give the same rows. Every row goes to a partition and a place
     in it by a hash, so partitions are even whatever the sources are.
     """
-    source_at, table, number, place = free_names(docs, "source_at", "table", "number", "place")
-    rates = repetition_rates(docs, weights, source, temperature, size).select(F.col("source").alias(source_at), poisson_table(F.col("rate")).alias(table))
+    source_at, table, draws, number, place = free_names(docs, "source_at", "table", "draws", "number", "place")
+    n_draws = F.greatest(F.ceil(F.col("rate") / LARGEST_RATE), F.lit(1)).cast("int")
+    rates = repetition_rates(docs, weights, source, temperature, size).select(F.col("source").alias(source_at), n_draws.alias(draws), poisson_table(F.col("rate") / n_draws).alias(table))
     if rates.select(source_at).limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     identity = F.coalesce(F.xxhash64(F.lit(seed), F.when(F.col(key).isNotNull(), F.col(key))), F.lit(0))
     identity = F.when(F.col(key).isNotNull(), identity).otherwise(F.xxhash64(F.lit(seed), *(F.col(c) for c in docs.columns)))
-    drawn = F.size(F.filter(F.col(table), lambda p: p <= uniform(identity)))
+    each = F.transform(F.sequence(F.lit(1), F.col(draws)), lambda draw: uniform(identity, draw))
+    drawn = F.aggregate(each, F.lit(0), lambda sum_, u: sum_ + F.size(F.filter(F.col(table), lambda p: p <= u)))
     copies = F.when(F.col(table).isNull() | (drawn == 0), F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), drawn - 1))
     repeated = docs.join(rates, docs[source].eqNullSafe(F.col(source_at))).withColumn(number, F.explode(copies))
-    mixed = repeated.withColumn(place, F.xxhash64(F.lit(seed + 1), identity, F.col(number))).drop(source_at, table)
+    mixed = repeated.withColumn(place, F.xxhash64(F.lit(seed + 1), identity, F.col(number))).drop(source_at, table, draws)
     mixed = mixed.repartition(place).sortWithinPartitions(place)
     kept = [c for c in docs.columns if c != copy]
     return mixed.select(*kept, *([F.col(number).alias(copy)] if copy else []))
