@@ -35,6 +35,9 @@ KEY_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # What the model of ordinary strings learns from: runs of so many of the same characters.
 ORDINARY_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+"
 
+# Matches of a text that are placed or masked at a time.
+BLOCK = 256
+
 # Training strings of each label come from about so many documents and so many hashes.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_HASHES = 5_000
@@ -56,20 +59,41 @@ _LOW, _WIDTH = 43, 80
 MASK = "[secret]"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """The array cut into arrays of BLOCK items. Appending to an array copies it, so long arrays
+    are built block by block."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(items, i, BLOCK))
+
+
 def places(text: Column, pattern: str) -> Column:
     """Start and end (in characters) and the text of every match, leftmost first, none
     overlapping."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
-    pairs = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
+    pairs = F.zip_with(found, between, lambda match, gap: F.struct(match.alias("found"), gap.alias("gap")))
+    pairs = F.filter(pairs, lambda pair: pair["found"].isNotNull())  # one more piece than matches
 
-    def step(state: Column, pair: Column) -> Column:
+    def placed(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
         end = begin + F.length(pair["found"])
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("found")))).alias("spans"))
 
-    return F.aggregate(pairs, start, step)["spans"]
+    def with_start(state: Column, block: Column) -> Column:
+        size = F.aggregate(block, F.lit(0), lambda sum_, pair: sum_ + pair["gap"] + F.length(pair["found"]))
+        return F.struct((state["at"] + size).alias("at"), F.concat(state["blocks"], F.array(F.struct(state["at"].alias("at"), block.alias("pairs")))).alias("blocks"))
+
+    def located(pairs: Column) -> Column:
+        none = F.array().cast("array<struct<at:int,pairs:array<struct<found:string,gap:int>>>>")
+        blocks = F.aggregate(_blocks(pairs), F.struct(F.lit(0).alias("at"), none.alias("blocks")), with_start)["blocks"]
+        empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
+        return F.flatten(F.transform(blocks, lambda b: F.aggregate(b["pairs"], F.struct(b["at"].alias("at"), empty.alias("spans")), placed)["spans"]))
+
+    return _let(pairs, located)
 
 
 def random_strings(spark: SparkSession, hashes: int = SAMPLE_HASHES) -> DataFrame:
@@ -125,11 +149,6 @@ def _pair(text: Column, i: Column) -> Column:
     return (F.ascii(text.substr(i, one)) - _LOW) * _WIDTH + F.ascii(text.substr(i + 1, one)) - _LOW
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _random_stretches(text: Column, model: list[float]) -> Column:
     """A string of key characters as ``0`` and ``1``: whether the stretch that begins at each
     character has a mean log-likelihood ratio above RANDOM_FROM."""
@@ -205,13 +224,27 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", spans:
 
 
 def mask_secrets(text: Column, spans: Column, mask: str = MASK) -> Column:
-    """The text with every span replaced by ``mask``; spans that overlap give one mask."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    """The text with every span replaced by ``mask``; spans that overlap give one mask.
+
+    ``spans`` are in order of their starts. The text is cut into one piece for each block of
+    spans first, since finding a place in a text takes longer the further on it is.
+    """
+
+    def with_piece(state: Column, block: Column) -> Column:
+        end = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        piece = F.struct(state["at"].alias("at"), text.substr(state["at"] + 1, end - state["at"]).alias("text"), F.transform(block, lambda s: F.struct(s["start"], s["end"])).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(state["pieces"], F.array(piece)).alias("pieces"))
+
+    def masked(piece: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            before = piece["text"].substr(state["at"] - piece["at"] + 1, span["start"] - state["at"])
+            out = F.concat(state["out"], F.when(span["start"] >= state["at"], F.concat(before, F.lit(mask))).otherwise(""))
+            return F.struct(out.alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.concat(text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(mask))
-        out = F.concat(state["out"], F.when(span["start"] >= state["at"], before).otherwise(""))
-        return F.struct(out.alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
+        return F.aggregate(piece["spans"], F.struct(F.lit("").alias("out"), piece["at"].alias("at")), step)["out"]
 
-    masked = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    none = F.array().cast("array<struct<at:int,text:string,spans:array<struct<start:int,end:int>>>>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("pieces"))
+    cut = F.aggregate(_blocks(spans), start, with_piece)
+    whole = _let(cut, lambda c: F.concat(F.array_join(F.transform(c["pieces"], masked), ""), text.substr(c["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
