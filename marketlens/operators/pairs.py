@@ -29,15 +29,20 @@ def common_values(pairs: DataFrame, values: DataFrame, *, key: str, time: str, v
     return first.join(known.select(F.col("a").alias("b"), time, F.col("va").alias("vb")), ["b", time]).select("a", "b", time, "va", "vb")
 
 
+def pair_returns(pairs: DataFrame, values: DataFrame, *, key: str = "ticker", time: str = "date", value: str = "close") -> DataFrame:
+    """``a``, ``b``, ``time``, ``ra`` and ``rb``: the returns of each distinct pair from one common time to
+    the next. The first one is null, as is one after a 0."""
+    both = common_values(pairs, values, key=key, time=time, value=value)
+    order = Window.partitionBy("a", "b").orderBy(time)
+    return both.select("a", "b", time, *((safe_div(v, F.lag(v).over(order)) - 1).alias(r) for v, r in (("va", "ra"), ("vb", "rb"))))
+
+
 def rolling_pair_correlation(pairs: DataFrame, values: DataFrame, *, window: int = 90, key: str = "ticker", time: str = "date", value: str = "close") -> DataFrame:
     """``a``, ``b``, ``time`` and ``corr``: correlation of the returns of each distinct pair over its
     latest ``window`` common times. No row where fewer exist, a return is missing (the first
     one, or after a 0) or one side's returns never vary."""
-    both = common_values(pairs, values, key=key, time=time, value=value)
-    order = Window.partitionBy("a", "b").orderBy(time)
-    returns = both.select("a", "b", time, *(safe_div(v, F.lag(v).over(order)).alias(r) for v, r in (("va", "ra"), ("vb", "rb"))))
-    returns = returns.withColumn("ra", F.col("ra") - 1).withColumn("rb", F.col("rb") - 1)
-    latest = order.rowsBetween(1 - window, Window.currentRow)
+    returns = pair_returns(pairs, values, key=key, time=time, value=value)
+    latest = Window.partitionBy("a", "b").orderBy(time).rowsBetween(1 - window, Window.currentRow)
     full = (F.count("ra").over(latest) == window) & (F.count("rb").over(latest) == window)
     vary = (F.min("ra").over(latest) < F.max("ra").over(latest)) & (F.min("rb").over(latest) < F.max("rb").over(latest))
     corr = safe_div(F.covar_samp("ra", "rb").over(latest), F.stddev_samp("ra").over(latest) * F.stddev_samp("rb").over(latest))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ARRIVAL, broadcast_if_small, keep_last, safe_div
 from marketlens.operators import panel as P
-from marketlens.operators.pairs import rolling_pair_correlation
+from marketlens.operators.groups import connected_groups
+from marketlens.operators.pairs import pair_returns, rolling_pair_correlation
 from marketlens.operators.regimes import latest_bars
 from marketlens.operators.timeseries import simple_returns
 from marketlens.plans.common import new_run_id, work_dir
@@ -98,6 +99,28 @@ def rolling_correlation_pairs(spark: SparkSession, tables_dir: str, window: int
     return asked.select("*", a, b).join(found, ["a", "b"]).select("pair_id", "date", "ticker_a", "ticker_b", "corr")
 
 
+def contagion_groups(spark: SparkSession, tables_dir: str, min_corr: float = 0.5, min_days: int = 30) -> DataFrame:
+    """Groups of tickers that moved together in a calendar quarter, directly or through others.
+    Two tickers of an asked pair are linked if their daily returns have a correlation of
+    ``min_corr`` or more over ``min_days`` dates or more of the quarter."""
+    asked = read_table(spark, tables_dir, "asset_pairs").where("ticker_a <> ticker_b")
+    asked = asked.select(F.least("ticker_a", "ticker_b").alias("a"), F.greatest("ticker_a", "ticker_b").alias("b"))
+    bars = latest_bars(read_table(spark, tables_dir, "daily_bars").select("ticker", "date", "close", "fetch_datetime", "batch_id"))
+    quarter = F.trunc("date", "quarter").alias("quarter")
+    varies = (F.min("ra") < F.max("ra")) & (F.min("rb") < F.max("rb"))
+    corr = safe_div(F.covar_samp("ra", "rb"), F.stddev_samp("ra") * F.stddev_samp("rb"))
+    together = pair_returns(asked, bars).where("ra IS NOT NULL AND rb IS NOT NULL").groupBy("a", "b", quarter).agg(
+        F.count("*").alias("days"), F.when(varies, corr).alias("corr")
+    ).where((F.col("days") >= min_days) & (F.col("corr") >= min_corr))
+    # With the quarter in each node, no group reaches into another quarter.
+    links = together.select(*(F.struct("quarter", F.col(side).alias("ticker")).alias(side) for side in ("a", "b")))
+    groups = connected_groups(links)
+    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group").select(
+        F.col("node.quarter").alias("quarter_start"), F.col("node.ticker").alias("ticker"), F.col("group.ticker").alias("group_id"), "group_size"
+    )
+
+
 def _latest_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = read_table(spark, tables_dir, "macro_observations")
     return keep_last(obs, ["series_id", "date"], ARRIVAL).select("series_id", "date", "value")
