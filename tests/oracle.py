@@ -30,6 +30,8 @@ PLAN_MODULES = (
     "loads",
     "facts",
     "updates",
+    "alerts",
+    "forecasts",
 )
 TABLES = (
     "landed_payloads",
