@@ -13,6 +13,7 @@ Tasks return numbers of links and a chain through what is linked, not the pairs
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -32,8 +33,11 @@ SHARED_PIVOTS = 2
 PIVOTS_APART = 0.8
 # Vectors that are looked at for each pivot wanted.
 CANDIDATES = 4
-# Vectors of one inverted list that a task compares with those of another such block.
-BLOCK = 1000
+# An inverted list is cut into blocks, and a task compares two of them, so many vectors of each at
+# a time. Every vector is copied once per block, so there are few: as many as the square root
+# of the pieces in the list, and more only where a block would exceed so many values (10 MB).
+PIECE = 1000
+BLOCK_VALUES = 1_280_000
 
 
 def choose_pivots(vectors: DataFrame, count: int, key: str = "first", embedding: str = "embedding") -> np.ndarray:
@@ -91,46 +95,60 @@ def _postings(vectors: DataFrame, pivots: list[np.ndarray]) -> DataFrame:
     return vectors.select("first", "label", "n", "embedding").mapInArrow(T.map_batches(run), schema)
 
 
+def _merged(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``group`` (the smallest row linked with each row) after the rows i and j are linked too."""
+    while True:
+        a, b = group[i], group[j]
+        if (a == b).all():
+            return group
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group[group] != group).any():
+            group = group[group]
+
+
 def _compare(min_cosine: float):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         """Links within a block or between two blocks of one inverted list. A pair that shares
         several pivots counts in the list of the lowest one only."""
-        units, near = _unit(np.array(rows["embedding"].tolist(), float)), np.array(rows["near"].tolist())
+        units, near = _unit(np.stack(rows["embedding"].to_numpy()).astype(float)), np.stack(rows["near"].to_numpy())
         pivot, is_low = rows["pivot"].iloc[0], (rows["block"] == rows["low"]).to_numpy()
-        one_block = rows["low"].iloc[0] == rows["high"].iloc[0]
-        a = np.arange(len(rows)) if one_block else np.flatnonzero(is_low)
-        b = a if one_block else np.flatnonzero(~is_low)
-        close = units[a] @ units[b].T >= min_cosine
-        if one_block:
-            close = np.triu(close, 1)
-        some_a, some_b = close.any(1), close.any(0)
-        close, a, b = close[some_a][:, some_b], a[some_a], b[some_b]
-        # Shared pivots count 1 above this one, and below it more than all above it together.
-        pivots, place = np.unique(near[np.concatenate([a, b])], return_inverse=True)
-        has = np.zeros((len(a) + len(b), len(pivots)), np.float32)
-        np.put_along_axis(has, place.reshape(len(has), near.shape[1]), 1, 1)
+        weight, first = rows["n"].to_numpy(), rows["first"].to_numpy()
         below = near.shape[1] + 1
-        shared = has[: len(a)] * np.where(pivots < pivot, below, pivots > pivot).astype(np.float32) @ has[len(a) :].T
-        i, j = np.nonzero(close & (shared >= min(SHARED_PIVOTS, near.shape[1]) - 1) & (shared < below))
-        i, j = a[i], b[j]
 
-        weight, first = rows["n"].to_numpy(), rows["first"].to_numpy()
-        links = np.bincount(i, weight[j], len(rows)) + np.bincount(j, weight[i], len(rows))
-        group = np.arange(len(rows))
-        while True:
-            least = np.minimum(group[i], group[j])
-            before = group.copy()
-            np.minimum.at(group, i, least)
-            np.minimum.at(group, j, least)
-            group = group[group]
-            if (group == before).all():
-                break
-        linked = links > 0
-        return pd.DataFrame({"first": first[linked], "links": links[linked].astype(np.int64), "with": first[group[linked]]})
+        def linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            close = units[a] @ units[b].T >= min_cosine
+            if a is b:
+                close = np.triu(close, 1)
+            some_a, some_b = close.any(1), close.any(0)
+            close, a, b = close[some_a][:, some_b], a[some_a], b[some_b]
+            # Shared pivots count 1 above this one, and below it more than all above it together.
+            pivots, place = np.unique(near[np.concatenate([a, b])], return_inverse=True)
+            has = np.zeros((len(a) + len(b), len(pivots)), np.float32)
+            np.put_along_axis(has, place.reshape(len(has), near.shape[1]), 1, 1)
+            shared = has[: len(a)] * np.where(pivots < pivot, below, pivots > pivot).astype(np.float32) @ has[len(a) :].T
+            i, j = np.nonzero(close & (shared >= min(SHARED_PIVOTS, near.shape[1]) - 1) & (shared < below))
+            return a[i], b[j]
+
+        low = _pieces(np.flatnonzero(is_low))
+        if rows["low"].iloc[0] == rows["high"].iloc[0]:
+            pairs = ((a, b) for n, a in enumerate(low) for b in low[n:])
+        else:
+            pairs = itertools.product(low, _pieces(np.flatnonzero(~is_low)))
+        links, group = np.zeros(len(rows)), np.arange(len(rows))
+        for a, b in pairs:
+            i, j = linked(a, b)
+            links += np.bincount(i, weight[j], len(rows)) + np.bincount(j, weight[i], len(rows))
+            group = _merged(group, i, j)
+        has_links = links > 0
+        return pd.DataFrame({"first": first[has_links], "links": links[has_links].astype(np.int64), "with": first[group[has_links]]})
 
     return run
 
 
+def _pieces(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[at : at + PIECE] for at in range(0, len(rows), PIECE)]
+
+
 def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", label: str = "label", min_cosine: float = MIN_COSINE) -> DataFrame:
     """``key``, ``n_links`` (other vectors at ``min_cosine`` or more with the same label),
     ``component_id`` (smallest key that links reach) and ``kept`` (whether that is the
@@ -156,7 +174,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     pivots = [choose_pivots(groups.where(F.size("embedding") == r["length"]), max(32, math.isqrt(r["count"]))) for r in lengths]
 
     postings = stored(_postings(groups, pivots), "pivot-lists")
-    blocks = postings.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    n_blocks = F.greatest(F.ceil(F.sqrt(F.count("*") / PIECE)), F.ceil(F.sum(F.size("embedding")) / BLOCK_VALUES))
+    blocks = postings.groupBy("label", "pivot").agg(n_blocks.cast("int").alias("blocks"))
     placed = postings.join(blocks, ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = paired.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other")
