@@ -160,7 +160,9 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
         return prints.select("fingerprint").mapInArrow(T.map_batches(run), f"key long, {name} long")
 
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-    return side(True, "a").join(side(False, "b"), "key").where(close).select("a", "b").distinct()
+    # Spark judges the sides by the table of fingerprints, though each of those has dozens of
+    # keys. Without the hint it would gather all keys of one side in the driver to broadcast them.
+    return side(True, "a").join(side(False, "b").hint("merge"), "key").where(close).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
