@@ -165,6 +165,13 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     return side(True, "a").join(side(False, "b").hint("merge"), "key").where(close).select("a", "b").distinct()
 
 
+def _links(groups: DataFrame) -> DataFrame:
+    """Fingerprints within three bits, as links between the ``first`` keys of their groups."""
+    # The groups grow with the documents, so neither join may broadcast them.
+    ends = [groups.select(F.col("fingerprint").alias(x), F.col("first").alias(f"first_{x}")).hint("merge") for x in ("a", "b")]
+    return near_fingerprints(groups).join(ends[0], "a").join(ends[1], "b").select("first_a", "first_b")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``key``, ``fingerprint`` and ``component_id`` of every row: the smallest key of all
     documents that links between fingerprints at three bits or fewer reach.
@@ -175,9 +182,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     """
     prints = stored(fingerprints(docs, key, text, shingle), "fingerprints")
     groups = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprint-groups")
-    ends = [groups.select(F.col("fingerprint").alias(x), F.col("first").alias(f"first_{x}")) for x in ("a", "b")]
-    links = near_fingerprints(groups).join(ends[0], "a").join(ends[1], "b").select("first_a", "first_b")
-    found = connected_components(links, "first_a", "first_b")
+    found = connected_components(_links(groups), "first_a", "first_b")
     component = groups.join(found, groups["first"] == found["node"], "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
     return prints.join(component, "fingerprint").select(key, "fingerprint", "component_id")
 
