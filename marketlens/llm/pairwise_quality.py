@@ -2,13 +2,14 @@
 
 The model gives each document a worth, linear in a few measures of its text, such that the
 better of two documents wins with the logistic probability of the difference of their worths.
-It is fitted to pairs of a good and a bad labelled document by the logistic loss on the
+It is fitted to all pairs of a good and a bad labelled document by the logistic loss on the
 differences of their measures. A document then counts as good if its worth is above a
 quantile of the labelled ones, chosen by the share of bad ones among them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import text_arrays as T
 from marketlens.llm.quality_rules import LANGUAGES, measure
+from marketlens.llm.storage import stored
 
-# Labelled documents that the model learns from at most, and pairs drawn from them.
-MAX_LABELLED = 20_000
-PAIRS = 100_000
+# Documents are pooled if their worths agree to about STEP; the outermost of the STEPS steps
+# take all that lies beyond.
+STEP = 1 / 32
+STEPS = 2_000
+# The threshold's rank among all labelled documents is exact to one part in so many.
+RANKS = 100_000
 
 
 def features(texts: T.Texts) -> np.ndarray:
@@ -56,52 +61,120 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(worth, -500, 500)))
 
 
-def fit(measured: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-4) -> Model:
-    """Fit the model by Newton's method. With documents of one label only, there is nothing to
-    compare: all get the score 0.5 or more if they are good, less if they are bad."""
-    n = measured.shape[1]
-    if not len(good) or good.all() or not good.any():
-        return Model(np.zeros(n), np.ones(n), np.zeros(n), 0.0 if good.all() else 1.0)
-    centre, scale = measured.mean(0), measured.std(0) + 1e-6
-    x = (measured - centre) / scale
-    draw = np.random.default_rng(0)
-    better, worse = draw.choice(np.flatnonzero(good), pairs), draw.choice(np.flatnonzero(~good), pairs)
-    difference = x[better] - x[worse]
-    weights = np.zeros(n)
+def _measured(column: pa.Array) -> np.ndarray:
+    return np.concatenate([features(part) for _, _, part in T.slices(T.as_texts(column))])
+
+
+def _summed(rows: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the arrays that ``function(measures, good)`` gives for batches of labelled documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                found = function(batch["measured"].flatten().to_numpy().reshape(batch.num_rows, -1), batch["good"].to_numpy() == 1).ravel()
+                total = found if total is None else total + found
+        if total is not None:
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(at, len(total))), pa.array(np.append(total[at], 0.0))], ["at", "value"])
+
+    found = rows.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    at, out = found["at"].to_numpy(), np.zeros(0)
+    if len(at):
+        out = np.zeros(at.max() + 1)
+        out[at] = found["value"].to_numpy()
+    return out[:-1]  # the last place only tells the length
+
+
+def _steps(worth: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Where documents are pooled: by label, then by worth."""
+    return good * STEPS + np.clip(np.rint(worth / STEP) + STEPS // 2, 0, STEPS - 1).astype(int)
+
+
+def fit(rows: DataFrame, penalty: float = 1e-4) -> Model:
+    """Fit the model to all pairs of a good and a bad document by Newton's method.
+
+    ``rows`` has the ``measured`` array and ``good`` (1 or 0) of every labelled document and is
+    read several times. Pairs are not listed: documents of one label and nearly the same worth
+    meet those of the other label together, with their mean worth, so the work grows with the
+    documents and not with their pairs. With documents of one label only, there is nothing to
+    compare: all get the score 0.5 or more if they are good, less if they are bad.
+    """
+    found = _summed(rows, lambda x, good: np.concatenate([[good.sum(), (~good).sum()], x.sum(0), (x * x).sum(0)]))
+    n_good, n_bad = found[:2] if len(found) else (0, 0)
+    if not n_good or not n_bad:
+        n = features(T.as_texts(pa.array([""]))).shape[1]
+        return Model(np.zeros(n), np.ones(n), np.zeros(n), 1.0 if n_bad else 0.0)
+    centre, squares = found[2:].reshape(2, -1) / (n_good + n_bad)
+    centre, scale = centre.round(9), (np.sqrt(np.maximum(squares - centre**2, 0)) + 1e-6).round(9)
+    n, pairs, weights = len(centre), n_good * n_bad, np.zeros(len(centre))
+
     for _ in range(30):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        gradient = difference.T @ lost / pairs - penalty * weights
-        curvature = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + penalty * np.eye(n)
+
+        def pooled(x: np.ndarray, good: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            """Number of documents and sum of their measures at each step."""
+            x = (x - centre) / scale
+            out = np.zeros((2 * STEPS, n + 1))
+            np.add.at(out, _steps(x @ weights, good), np.column_stack([np.ones(len(x)), x]))
+            return out
+
+        at_step = _summed(rows, pooled).reshape(2 * STEPS, n + 1)
+        used = np.flatnonzero(at_step[:, 0] > 0)
+        bad, good = used[used < STEPS], used[used >= STEPS]
+        count, sums = at_step[:, 0], at_step[:, 1:]
+        worth = sums @ weights / np.maximum(count, 1)
+        lost = 1 / (1 + np.exp(np.clip(worth[good][:, None] - worth[bad], -500, 500)))
+        curved = lost * (1 - lost)
+        gradient = (lost @ count[bad] @ sums[good] - count[good] @ lost @ sums[bad]) / pairs - penalty * weights
+        share = np.zeros(2 * STEPS)
+        share[good], share[bad] = curved @ count[bad], count[good] @ curved
+
+        def spread(x: np.ndarray, good: np.ndarray, weights: np.ndarray = weights, share: np.ndarray = share) -> np.ndarray:
+            """Products of the measures, weighted by how much the pairs of a document still tell."""
+            x = (x - centre) / scale
+            return (x * share[_steps(x @ weights, good)][:, None]).T @ x
+
+        across = sums[good].T @ curved @ sums[bad]
+        products = _summed(rows, spread).reshape(n, n)
+        gradient -= (products @ weights - (share * worth) @ sums) / pairs  # for worths off the mean of their step
+        curvature = (products - across - across.T) / pairs + penalty * np.eye(n)
         step = np.linalg.solve(curvature, gradient)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:  # what is left is about the square of it
             break
-    return Model(centre, scale, weights, float(np.quantile(x @ weights, 1 - good.mean())))
 
+    weights = weights.round(6)  # the order in which tasks end changes later digits
+    return Model(centre, scale, weights, _threshold(rows, centre, scale, weights, int(n_good), int(n_bad)))
 
-def _measured(column: pa.Array) -> np.ndarray:
-    return np.concatenate([features(part) for _, _, part in T.slices(T.as_texts(column))])
 
+def _threshold(rows: DataFrame, centre: np.ndarray, scale: np.ndarray, weights: np.ndarray, n_good: int, n_bad: int) -> float:
+    """The worth that as many labelled documents exceed as are good."""
 
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", quality: str = "quality", limit: int = MAX_LABELLED) -> Model:
-    """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad).
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch["measured"].flatten().to_numpy().reshape(batch.num_rows, len(centre))
+            yield pa.RecordBatch.from_arrays([pa.array(((x - centre) / scale) @ weights)], ["worth"])
 
-    With more than ``limit`` labels, those with the smallest hashes of their keys are used,
-    which is a random choice that a rerun repeats. Null and other labels are left out.
-    """
-    usable = labels.where(F.col(quality).isin(0, 1)).select(key, F.col(quality).cast("int").alias("_good"))
-    chosen = usable.orderBy(F.xxhash64(key), key, "_good").limit(limit)
+    # Halfway between the two documents on either side.
+    sides = [(n_bad - 0.5) / (n_good + n_bad), (n_bad + 0.5) / (n_good + n_bad)]
+    found = rows.mapInArrow(run, "worth double").agg(F.percentile_approx("worth", sides, RANKS)).first()[0]
+    return sum(found) / 2
+
+
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", quality: str = "quality") -> Model:
+    """Learn from all documents that ``labels`` marks 1 (good) or 0 (bad). Null and other labels
+    are left out."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = _measured(batch.column(0))
-        return pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float64())), batch.column(1)], ["measured", "good"])
-
-    # The chosen labels are at most ``limit`` rows of a key and a number.
-    marked = docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_good")
-    rows = marked.mapInArrow(T.map_batches(run), "measured array<double>, good int").collect()
-    rows.sort(key=lambda row: (row["measured"], row["good"]))  # tasks end in any order
-    measured = np.array([row["measured"] for row in rows]) if rows else np.zeros((0, features(T.as_texts(pa.array([""]))).shape[1]))
-    return fit(measured, np.array([row["good"] == 1 for row in rows], bool))
+        rows = _measured(batch.column(1))
+        starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(starts), pa.array(rows.ravel()))], ["key", "measured"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    usable = labels.where(F.col(quality).isin(0, 1)).select(F.col(key).alias("key"), F.col(quality).cast("int").alias("good"))
+    # Measured before the join, so that it moves a few numbers per document and no texts.
+    measured = docs.select(key, text).mapInArrow(T.map_batches(run), f"key {kind}, measured array<double>")
+    return fit(stored(measured.join(usable.hint("merge"), "key").select("measured", "good"), "quality-measures"))
 
 
 def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
