@@ -65,25 +65,29 @@ def _measured(column: pa.Array) -> np.ndarray:
     return np.concatenate([features(part) for _, _, part in T.slices(T.as_texts(column))])
 
 
-def _summed(rows: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of the arrays that ``function(measures, good)`` gives for batches of labelled documents."""
+def _summed(rows: DataFrame, width: int, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the tables that ``function(measures, good)`` gives for batches of labelled documents.
+
+    All tables have the same shape, with ``width`` columns. Spark adds them up line by line: a
+    task hands on a row for each line that has numbers in it, and not one for each number.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             if batch.num_rows:
-                found = function(batch["measured"].flatten().to_numpy().reshape(batch.num_rows, -1), batch["good"].to_numpy() == 1).ravel()
+                found = function(batch["measured"].flatten().to_numpy().reshape(batch.num_rows, -1), batch["good"].to_numpy() == 1)
                 total = found if total is None else total + found
         if total is not None:
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(at, len(total))), pa.array(np.append(total[at], 0.0))], ["at", "value"])
+            used = total.any(axis=1)
+            used[-1] = True  # the last line also tells how many there are
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(used)), *map(pa.array, total[used].T)], ["line", *columns])
 
-    found = rows.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
-    at, out = found["at"].to_numpy(), np.zeros(0)
-    if len(at):
-        out = np.zeros(at.max() + 1)
-        out[at] = found["value"].to_numpy()
-    return out[:-1]  # the last place only tells the length
+    columns = [f"c{i}" for i in range(width)]
+    found = rows.mapInArrow(run, ", ".join(["line long", *(f"{c} double" for c in columns)])).groupBy("line").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+    out = np.zeros((max(found["line"].to_pylist(), default=-1) + 1, width))
+    out[found["line"].to_numpy()] = np.column_stack([found[c].to_numpy() for c in columns])
+    return out
 
 
 def _steps(worth: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -100,14 +104,15 @@ def fit(rows: DataFrame, penalty: float = 1e-4) -> Model:
     documents and not with their pairs. With documents of one label only, there is nothing to
     compare: all get the score 0.5 or more if they are good, less if they are bad.
     """
-    found = _summed(rows, lambda x, good: np.concatenate([[good.sum(), (~good).sum()], x.sum(0), (x * x).sum(0)]))
-    n_good, n_bad = found[:2] if len(found) else (0, 0)
+    first = rows.select(F.size("measured")).first()
+    n = first[0] if first else features(T.as_texts(pa.array([""]))).shape[1]
+    found = _summed(rows, n + 1, lambda x, good: np.array([[good.sum(), *x.sum(0)], [(~good).sum(), *(x * x).sum(0)]]))
+    n_good, n_bad = found[:, 0] if len(found) else (0, 0)
     if not n_good or not n_bad:
-        n = features(T.as_texts(pa.array([""]))).shape[1]
         return Model(np.zeros(n), np.ones(n), np.zeros(n), 1.0 if n_bad else 0.0)
-    centre, squares = found[2:].reshape(2, -1) / (n_good + n_bad)
+    centre, squares = found[:, 1:] / (n_good + n_bad)
     centre, scale = centre.round(9), (np.sqrt(np.maximum(squares - centre**2, 0)) + 1e-6).round(9)
-    n, pairs, weights = len(centre), n_good * n_bad, np.zeros(len(centre))
+    pairs, weights = n_good * n_bad, np.zeros(n)
 
     for _ in range(30):
 
@@ -118,7 +123,7 @@ def fit(rows: DataFrame, penalty: float = 1e-4) -> Model:
             np.add.at(out, _steps(x @ weights, good), np.column_stack([np.ones(len(x)), x]))
             return out
 
-        at_step = _summed(rows, pooled).reshape(2 * STEPS, n + 1)
+        at_step = _summed(rows, n + 1, pooled)
         used = np.flatnonzero(at_step[:, 0] > 0)
         bad, good = used[used < STEPS], used[used >= STEPS]
         count, sums = at_step[:, 0], at_step[:, 1:]
@@ -135,7 +140,7 @@ def fit(rows: DataFrame, penalty: float = 1e-4) -> Model:
             return (x * share[_steps(x @ weights, good)][:, None]).T @ x
 
         across = sums[good].T @ curved @ sums[bad]
-        products = _summed(rows, spread).reshape(n, n)
+        products = _summed(rows, n, spread)
         gradient -= (products @ weights - (share * worth) @ sums) / pairs  # for worths off the mean of their step
         curvature = (products - across - across.T) / pairs + penalty * np.eye(n)
         step = np.linalg.solve(curvature, gradient)
