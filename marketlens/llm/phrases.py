@@ -7,14 +7,16 @@ its beginnings, so ROLLUP gets the counts of the shorter phrases by summing, wit
 look at the texts.
 
 Most windows are too rare to be phrases and matter only for those sums. They are cut down to
-their beginnings before ROLLUP, where all windows with the same first two words meet in one
-task, so that little is left to send. Word pairs that begin a large share of all windows are
-spread over tasks by their third word instead, and their sums are completed by ROLLUP.
+their beginnings before ROLLUP. For this, windows are dealt into parts by their first word, so
+that a part holds all windows of its words and has a bounded size. Words that begin a large
+share of all windows are dealt by their first two words instead, and such pairs by all three;
+ROLLUP completes their sums. A block of texts sends its windows of one part as one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +33,14 @@ TOP = 2_000
 PART_OF = 50
 UNKNOWN_LANGUAGE = "und"
 
-# Windows are counted in blocks of about so many bytes of text before they are sent.
+# Windows are counted in blocks of about so many bytes of text before they are sent, and a part
+# gets the windows of about so many bytes.
 BLOCK_BYTES = 3_000_000
-ROWS_PER_BATCH = 50_000
-# Pairs that begin over one in so many windows, judged by a sample of documents, are spread
-# over tasks. There are at most so many of them. The choice never changes a count.
+PART_BYTES = 8_000_000
+# Words and pairs that begin over one in so many windows (or a quarter of a part), judged by a
+# sample of documents, are spread over parts. The choice never changes a count.
 HOT_SHARE = 1_000
 HOT_SAMPLE = 0.01
-SPREAD = 256
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -46,48 +48,171 @@ _BETWEEN = _BREAK.copy()
 _BETWEEN[[0x20, 0x09]] = True
 
 
+@dataclass
+class Windows:
+    """Distinct windows of three words and how often each occurs (``n``), in order.
 
-def count_windows(texts: pa.Array, langs: pa.Array) -> pa.Table:
-    """Each distinct window of three words, joined by spaces, with its language and count ``n``.
-    A-Z count as lower case. Windows at the end of a piece have fewer words."""
+    ``lang`` and the rows of ``words`` are places in ``languages`` and ``spellings``; a word that
+    is missing has the place after the last. Windows with the same ``pair`` have the same
+    language and first two words.
+    """
+
+    languages: pa.Array
+    spellings: pa.Array
+    lang: np.ndarray
+    words: np.ndarray
+    pair: np.ndarray
+    n: np.ndarray
+
+
+def _strings(data: np.ndarray, between: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Words of the given sizes, which are all of ``data`` that is not ``between``."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data[~between]))
+
+
+def _distinct(languages: pa.Array, spellings: pa.Array, lang: np.ndarray, words: np.ndarray, n: np.ndarray | None = None) -> Windows:
+    """Add up alike windows; without ``n`` each counts once."""
+    base = len(spellings) + 1
+    pairs, pair = np.unique((lang * base + words[0]) * base + words[1], return_inverse=True)
+    keys = pair * base + words[2]
+    if n is None:
+        keys, n = np.unique(keys, return_counts=True)
+    else:
+        keys, at = np.unique(keys, return_inverse=True)
+        n = np.bincount(at, n, len(keys)).astype(np.int64)
+    pair, third = np.divmod(keys, base)
+    first, second = np.divmod(pairs, base)
+    lang, first = np.divmod(first, base)
+    return Windows(languages, spellings, lang[pair], np.stack([first[pair], second[pair], third]), pair, n)
+
+
+def count_windows(texts: pa.Array, langs: pa.Array) -> Windows:
+    """The windows of all texts. A-Z count as lower case. Windows at the end of a piece have
+    fewer words."""
     flat = T.as_texts(texts)
     data = T.LOWER[flat.data]
     spans = T.words(T.Texts(data, flat.starts), _BETWEEN)
-    offsets = np.concatenate([[0], np.cumsum(spans.end - spans.start)]).astype(np.int64)
-    letters = data[~_BETWEEN[data]]
-    words = pa.LargeStringArray.from_buffers(len(spans.start), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-    ids = words.indices.to_numpy()
+    coded = _strings(data, _BETWEEN[data], spans.end - spans.start).dictionary_encode()
+    ids, missing = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
     piece = np.cumsum(_BREAK[data])[spans.start] + spans.text  # grows with every break and every text
+    words = np.full((3, len(ids)), missing)
+    for ahead in range(3):
+        stays = piece[ahead:] == piece[: len(ids) - ahead]
+        words[ahead, : len(stays)] = np.where(stays, ids[ahead:], missing)
     languages = langs.dictionary_encode()
-    columns = {"lang": languages.indices.take(pa.array(spans.text)), "w1": words.indices}
-    for ahead in (1, 2):
-        lead, ends = np.roll(ids, -ahead), np.ones(len(ids), bool)
-        ends[: len(ids) - ahead] = piece[ahead:] != piece[: len(ids) - ahead]
-        columns[f"w{ahead + 1}"] = pa.array(lead, mask=ends)
-    counted = pa.TableGroupBy(pa.table(columns), list(columns), use_threads=False).aggregate([([], "count_all")])
-    counted = counted.take(pc.sort_indices(counted, [(name, "ascending") for name in columns]))  # alike windows side by side take less room
-    spelt = [words.dictionary.take(counted[name]) for name in ("w1", "w2", "w3")]
-    joined = pc.binary_join_element_wise(*spelt, pa.scalar(" ", pa.large_string()), null_handling="skip")
-    return pa.table([languages.dictionary.take(counted["lang"]), joined, counted["count_all"]], ["lang", "window", "n"])
+    return _distinct(languages.dictionary, coded.dictionary, languages.indices.to_numpy().astype(np.int64)[spans.text], words)
 
 
-def _pair() -> Column:
-    """The first two words of a window."""
-    return F.substring_index("window", " ", 2)
+def _beginnings(found: Windows) -> np.ndarray:
+    """Numbers that stand for the first word, the first two and all three words of each window,
+    with its language; they are the same in every task."""
 
+    def hashes(strings: pa.Array) -> np.ndarray:
+        flat = T.as_texts(strings)
+        return np.append(T.Hasher(flat.data)(flat.starts[:-1], flat.starts[1:]), np.uint64(0))
 
-def windows(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The windows of all texts, counted by blocks of texts: ``lang``, ``window``, ``n``."""
+    key, words, out = hashes(found.languages)[found.lang], hashes(found.spellings), []
+    for place in found.words:
+        key = T.mixed(key * np.uint64(3) + words[place])
+        out.append(key)
+    return np.stack(out).view(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            found = count_windows(block["text"].combine_chunks(), block["lang"].combine_chunks())
-            yield from found.cast(pa.schema({"lang": pa.string(), "window": pa.string(), "n": pa.int64()})).to_batches(ROWS_PER_BATCH)
-            del block, found
-            pa.default_memory_pool().release_unused()  # a worker keeps its memory between tasks
 
-    known = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    return known.where("text is not null").mapInArrow(run, "lang string, window string, n long")
+def _windows_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
+    for block in _blocks(batches):
+        found = count_windows(block["text"].combine_chunks(), block["lang"].combine_chunks())
+        if len(found.n):
+            yield found
+        del block, found
+        pa.default_memory_pool().release_unused()  # a worker keeps its memory between tasks
+
+
+def _hot_beginnings(known: DataFrame, parts: int) -> np.ndarray:
+    """Words and pairs that begin a large share of the windows of a sample of documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _windows_of_blocks(batches):
+            for size, keys in enumerate(_beginnings(found)[:2], 1):
+                keys, at = np.unique(keys, return_inverse=True)
+                n = np.bincount(at, found.n).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), size)), pa.array(keys), pa.array(n)], ["size", "beginning", "n"])
+
+    counted = known.sample(HOT_SAMPLE, seed=1).mapInArrow(run, "size long, beginning long, n long")
+    counted = stored(counted.groupBy("size", "beginning").agg(F.sum("n").alias("n")), "phrase-beginnings")
+    total = counted.where("size = 1").agg(F.sum("n")).first()[0] or 0
+    hot = counted.where(F.col("n") * max(HOT_SHARE, 4 * parts) > total).select("beginning")
+    return np.sort(hot.toArrow()["beginning"].to_numpy())
+
+
+def _packed(found: Windows, parts: int, hot: np.ndarray) -> pa.RecordBatch:
+    """The windows as a row for each part and language; those of ``split`` pairs, which go to
+    several parts, have a row of their own. Words end with a line feed, which no word holds."""
+    one, two, three = _beginnings(found)
+    spread = np.isin(one, hot)
+    split = spread & np.isin(two, hot)
+    part = np.where(split, three, np.where(spread, two, one)) % parts
+    kind = (part * len(found.languages) + found.lang) * 2 + split
+    order = np.argsort(kind, kind="stable")  # alike words side by side take less room
+    kind = kind[order]
+    first = np.flatnonzero(np.diff(kind, prepend=-1))
+    at = np.append(first, len(kind))
+    text = pa.large_string()
+    spellings = pa.concat_arrays([found.spellings, pa.array([""], text)])  # the empty word stands for a missing one
+    ended = pc.binary_join_element_wise(spellings, pa.scalar("", text), pa.scalar("\n", text))
+    columns = []
+    for place in found.words:
+        _, offsets, data = ended.take(pa.array(place[order])).buffers()
+        starts = np.frombuffer(offsets, np.int64)[at].astype(np.int32)
+        columns.append(pa.StringArray.from_buffers(len(first), pa.py_buffer(starts), data))
+    n = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((4 * at).astype(np.int32)), pa.py_buffer(found.n[order].astype("<i4"))])
+    lang = found.languages.take(pa.array(found.lang[order][first])).cast(pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(part[order][first]), lang, pa.array(split[order][first]), *columns, n], ["part", "lang", "split", "w1", "w2", "w3", "n"])
+
+
+def _cut_down(rows: pa.Table, min_count: int, split: bool) -> pa.Table:
+    """Add up the windows of a part that have one language. Frequent ones stay; what the others
+    count goes to their pair, or to its first word if even the pair is rare. Pairs that are
+    ``split`` have more windows in other parts and may be frequent over all."""
+    n = np.frombuffer(b"".join(rows["n"].to_pylist()), "<i4")
+    data = np.concatenate([T.as_texts(rows[name]).data for name in ("w1", "w2", "w3")])
+    between = data == 10
+    coded = _strings(data, between, np.diff(np.flatnonzero(between), prepend=-1) - 1).dictionary_encode()
+    found = _distinct(rows["lang"][:1].combine_chunks(), coded.dictionary, np.zeros(len(n), np.int64), coded.indices.to_numpy().astype(np.int64).reshape(3, -1), n)
+    frequent = found.n >= min_count
+    pairs, first = np.unique(found.pair, return_index=True)
+    total = np.bincount(found.pair, found.n).astype(np.int64)
+    others = np.bincount(found.pair, found.n * ~frequent).astype(np.int64)
+    common = (total >= min_count) | split
+    ones, at = np.unique(found.words[0, first[~common]], return_inverse=True)
+    rest = np.bincount(at, others[~common], len(ones)).astype(np.int64)
+
+    missing = len(coded.dictionary)
+    kept, pairs = found.words[:, frequent], found.words[:2, first[common]]
+    columns = [np.concatenate([kept[0], pairs[0], ones]), np.concatenate([kept[1], pairs[1], np.full(len(ones), missing)])]
+    columns.append(np.concatenate([kept[2], np.full(len(pairs[0]) + len(ones), missing)]))
+    spellings = pa.concat_arrays([coded.dictionary, pa.array([""], pa.large_string())])
+    spellings = pc.if_else(pc.equal(spellings, ""), pa.scalar(None, pa.large_string()), spellings).cast(pa.string())
+    n = pa.array(np.concatenate([found.n[frequent], others[common], rest]))
+    return pa.table([pa.repeat(rows["lang"][0], len(n)), *(spellings.take(pa.array(c)) for c in columns), n], ["lang", "w1", "w2", "w3", "n"])
+
+
+def windows(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
+    """Windows of all texts (``lang``, ``w1``, ``w2``, ``w3``, ``n``), rare ones cut down to their
+    beginnings. Their counts add up to those of all phrases that occur ``min_count`` times."""
+    known = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")).where("text is not null")
+    parts = 1 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    hot = _hot_beginnings(known, parts)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _windows_of_blocks(batches):
+            yield _packed(found, parts, hot)
+
+    def add_up(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return _cut_down(rows, min_count, key[2].as_py())
+
+    sent = known.mapInArrow(send, "part long, lang string, split boolean, w1 string, w2 string, w3 string, n binary")
+    return sent.groupBy("part", "lang", "split").applyInArrow(add_up, "lang string, w1 string, w2 string, w3 string, n long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -106,34 +231,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _hot_pairs(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Word pairs that begin a large share of the windows of a sample of documents."""
-    counted = windows(docs.sample(HOT_SAMPLE, seed=1), text, lang).groupBy("lang", _pair().alias("pair")).agg(F.sum("n").alias("n"))
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    return counted.where(F.col("n") * HOT_SHARE > total).select("lang", "pair", F.lit(True).alias("hot"))
-
-
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``size``, ``phrase`` (words joined by spaces) and ``n`` of all phrases of one to
     three words that occur ``min_count`` times or more within pieces of text, overlaps
     included; and one row of size 0 per language with the number of its words."""
-    sent = windows(docs, text, lang).withColumn("pair", _pair()).join(F.broadcast(_hot_pairs(docs, text, lang)), ["lang", "pair"], "left")
-    spread = F.when(F.col("hot"), F.pmod(F.xxhash64("window"), F.lit(SPREAD)).cast("int") + 1).otherwise(0)
-    # The windows of a pair are in one task from here on, or in SPREAD ones if it is hot, and
-    # so the next two groupings need no further exchange.
-    together = ["lang", "pair", "spread"]
-    sent = sent.select("lang", "window", "n", spread.alias("spread")).repartition("lang", _pair(), "spread").withColumn("pair", _pair())
-    counted = sent.groupBy(*together, "window").agg(F.sum("n").alias("n"))
-    frequent = F.collect_list(F.when(F.col("n") >= min_count, F.struct("window", "n")))
-    pairs = counted.groupBy(*together).agg(F.sum("n").alias("total"), frequent.alias("frequent"))
-    # What the frequent windows leave over counts for the pair, or for its first word if even
-    # the pair is rare.
-    others = F.col("total") - F.aggregate("frequent", F.lit(0).cast("long"), lambda sum_, x: sum_ + x["n"])
-    common = (F.col("spread") > 0) | (F.col("total") >= min_count)
-    beginning = F.when(common, F.col("pair")).otherwise(F.substring_index("pair", " ", 1))
-    cut = pairs.select("lang", F.explode(F.concat("frequent", F.array(F.struct(beginning.alias("window"), others.alias("n"))))).alias("cut"))
-    words = F.split("cut.window", " ")
-    summed = cut.select("lang", *(F.get(words, F.lit(i)).alias(f"w{i + 1}") for i in range(3)), "cut.n").rollup("lang", "w1", "w2", "w3")
+    summed = windows(docs, text, lang, min_count).rollup("lang", "w1", "w2", "w3")
     summed = summed.agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out")).where("left_out < 15")
     size = F.lit(3) - F.bit_count("left_out")
     whole = F.size(F.array_compact(F.array("w1", "w2", "w3"))) == size  # else the last word is missing

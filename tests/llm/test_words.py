@@ -53,6 +53,25 @@ def test_phrases_equal_brute_force(spark, monkeypatch, hot):
     assert sorted(map(tuple, got.collect())) == ranked_phrases(rows, 5, 40)
 
 
+def test_windows_of_many_parts_equal_brute_force(spark, monkeypatch):
+    # All documents are looked at for frequent beginnings: some words are dealt by pairs, some pairs by triples.
+    monkeypatch.setattr(phrases, "PART_BYTES", 4_000)
+    monkeypatch.setattr(phrases, "HOT_SAMPLE", 1.0)
+    vocabulary = ["the", "of"] * 12 + [f"w{i}" for i in range(40)]
+    rows = [(("en", None)[i % 2], sentences(i, vocabulary)) for i in range(80)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(4)
+    assert sorted(map(tuple, phrases.collocations(docs, min_count=5, top=100).collect())) == ranked_phrases(rows, 5, 100)
+
+
+def test_windows_are_not_sent_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "HOT_SAMPLE", 0.0)
+    docs = spark.createDataFrame([("en", sentences(i, [f"w{j}" for j in range(500)])) for i in range(60)], "lang string, text string").repartition(4)
+    made, plain = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *args: made.append(plain(*args)) or made[-1])
+    assert phrases.phrase_counts(docs).where("size = 0").first()["n"] == 60 * 150
+    assert made and max(found.count() for found in made) <= 60
+
+
 def test_scores_of_huge_counts_are_exact(spark):
     a, l, r = 3_000_000_007, 5_000_000_029, 7_000_000_001
     row = spark.createDataFrame([(a, l, r)], "a long, l long, r long")
